@@ -9,3 +9,15 @@ of sheets at once.
 """
 
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python tasks need no install of it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
