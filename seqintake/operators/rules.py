@@ -64,12 +64,17 @@ K1_STAGE4 = {"files": 0, "not_null": 1, "charset": 2, "suffix": 3, "unexpected":
 K1_STAGE1 = {"empty_sheet": 0, "legacy_header": 1, "key_column": 2, "null_keys": 3, "unique_keys": 4}
 
 
-def has_column(name: str) -> Column:
-    return F.array_contains(F.col("header"), name)
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def in_layout(name: str) -> Column:
-    return F.coalesce(F.array_contains(F.col("file_columns"), name), F.lit(False))
+def has_column(name: str) -> str:
+    return f"array_contains(header, {sql_text(name)})"
+
+
+def in_layout(name: str) -> str:
+    return f"coalesce(array_contains(file_columns, {sql_text(name)}), false)"
 
 
 def field_k1(column: str) -> int:
@@ -78,15 +83,20 @@ def field_k1(column: str) -> int:
 
 @dataclass(frozen=True)
 class RowRule:
-    """A check of one row. ``fails`` is true when the row violates it."""
+    """A check of one row. ``fails`` is true when the row violates it.
+
+    ``applies``, ``fails`` and ``message`` are Spark SQL expressions over the
+    prepared row (cells, ``header``, ``layout``, lookup columns), given as
+    text or as callables returning a ``Column``.
+    """
 
     name: str
     stage: int
     k1: int
     k2: int
-    applies: Callable[[], Column]
-    fails: Callable[[], Column]
-    message: Callable[[], Column]
+    applies: str | Callable[[], Column]
+    fails: str | Callable[[], Column]
+    message: str | Callable[[], Column]
     column: str | None = None
     kind: str = "custom"
     keyless: bool = False  # report the row with a null sample
@@ -94,14 +104,15 @@ class RowRule:
 
 @dataclass(frozen=True)
 class SheetRule:
-    """A check of a whole sheet. ``fails`` is an aggregate over the sheet's rows."""
+    """A check of a whole sheet. ``applies`` is a row expression (the rule runs
+    when any row satisfies it); ``fails`` is an aggregate over the sheet's rows."""
 
     name: str
     stage: int
     k1: int
     k2: int
-    applies: Callable[[], Column]
-    fails: Callable[[], Column]
+    applies: str | Callable[[], Column]
+    fails: str | Callable[[], Column]
     message: str
     column: str | None = None
 
@@ -133,48 +144,52 @@ def charset_text(column: str) -> str | None:
     return CHARSETS.get(column)
 
 
-def message_for(rule: str, column: str | None, value: Column) -> Column:
-    """The message of a violation whose rule and column are known up front."""
+def message_sql(rule: str, column: str | None, value: str) -> str:
+    """SQL for the message of a violation whose rule and column are known up front."""
     if rule == "not_null" and column:
-        return F.lit(f"{column} cannot be empty")
+        return sql_text(f"{column} cannot be empty")
     if rule == "charset" and charset_text(column or ""):
-        return F.lit(f"{column} can only contain characters ({charset_text(column)})")
+        return sql_text(f"{column} can only contain characters ({charset_text(column)})")
     if rule == "enum" and column == "control":
-        return F.concat(value, F.lit(CONTROL_MESSAGE))
+        return f"concat({value}, {sql_text(CONTROL_MESSAGE)})"
     if rule == "enum" and column == "instrument_platform":
-        return F.lit(PLATFORM_MESSAGE)
+        return sql_text(PLATFORM_MESSAGE)
     if rule == "enum" and column in ENUMS:
-        return F.lit(f"{column} can only contain the keyword {ENUMS[column][0]}")
+        return sql_text(f"{column} can only contain the keyword {ENUMS[column][0]}")
     if rule == "suffix" and column in SUFFIXES:
-        return F.lit(f"{column} must end with {SUFFIXES[column]}")
-    return F.lit(f"problem in {column} field" if column else "problem")
+        return sql_text(f"{column} must end with {SUFFIXES[column]}")
+    return sql_text(f"problem in {column} field" if column else "problem")
 
 
-def render_message(rule: Column, column: Column, value: Column) -> Column:
-    """The readable message of a violation given as data: (rule, column, value).
+KNOWN_VIOLATIONS = (
+    [("not_null", c) for c in REQUIRED_COLUMNS + list(SUFFIXES)]
+    + [("charset", c) for c in ("batch", "run_number", "sample_name", "tags", "district", *SUFFIXES)]
+    + [("enum", c) for c in ENUMS]
+    + [("suffix", c) for c in SUFFIXES]
+)
 
-    ``rule`` is one of ``not_null``, ``charset``, ``enum``, ``suffix``; other
-    rules or unknown columns fall back to ``problem in {col} field`` and
-    ``problem``.
-    """
-    known = [("not_null", c) for c in REQUIRED_COLUMNS + list(SUFFIXES)]
-    known += [("charset", c) for c in ("batch", "run_number", "sample_name", "tags", "district", *SUFFIXES)]
-    known += [("enum", c) for c in ENUMS] + [("suffix", c) for c in SUFFIXES]
-    out = None
-    for r, c in known:
-        cond = (rule == r) & (column == c)
-        out = F.when(cond, message_for(r, c, value)) if out is None else out.when(cond, message_for(r, c, value))
-    fallback = F.when(column.isNotNull(), F.concat(F.lit("problem in "), column, F.lit(" field"))) \
-        .otherwise(F.lit("problem"))
-    return out.otherwise(fallback)
 
+def render_message(rule: str, column: str, value: str) -> Column:
+    """The readable message of a violation given as data.
 
-def _violation(rule: str, column: str, value: Column) -> Callable[[], Column]:
-    return lambda: message_for(rule, column, value)
+    ``rule``, ``column`` and ``value`` name the columns holding the rule kind
+    (``not_null``, ``charset``, ``enum``, ``suffix``), the sheet column and the
+    cell text. Unknown rules fall back to ``problem in {col} field``, or
+    ``problem`` when the column is unknown too.
+    """
+    branches = " ".join(
+        f"WHEN `{rule}` = {sql_text(r)} AND `{column}` = {sql_text(c)} THEN {message_sql(r, c, f'`{value}`')}"
+        for r, c in KNOWN_VIOLATIONS)
+    return F.expr(f"CASE {branches} WHEN `{column}` IS NOT NULL THEN concat('problem in ', `{column}`, ' field') "
+                  f"ELSE 'problem' END")
 
 
 # ---------------------------------------------------------------- date parsing
 
+DATE_SQL = (f"(CASE WHEN collection_date RLIKE {sql_text(DATE_SHAPE)} "
+            f"THEN try_cast(collection_date AS TIMESTAMP_NTZ) END)")
+
+
 def parsed_date(c: Column) -> Column:
     """``YYYY-MM-DD`` with an optional ``T``/space time, as TIMESTAMP_NTZ; else null."""
     return F.when(c.rlike(DATE_SHAPE), c.try_cast("timestamp_ntz"))
@@ -182,36 +197,33 @@ def parsed_date(c: Column) -> Column:
 
 # ---------------------------------------------------------------- built-in rules
 
-def _charset_rule(col: str, stage: int, k1: int, k2: int, applies) -> RowRule:
+def _charset_rule(col: str, stage: int, k1: int, k2: int, applies: str) -> RowRule:
     cls = CHARSETS["file"] if col in FILE_COLUMNS else CHARSETS[col]
     pattern = "^[" + cls + "]+\\z"
     if col == "district":
         pattern = "(?U)" + pattern
     return RowRule(
-        name="check_charset", stage=stage, k1=k1, k2=k2, column=col, kind="charset",
-        applies=applies,
-        fails=lambda c=col, p=pattern: F.col(c).isNotNull() & ~F.col(c).rlike(p),
-        message=_violation("charset", col, F.col(col)),
+        name="check_charset", stage=stage, k1=k1, k2=k2, column=col, kind="charset", applies=applies,
+        fails=f"`{col}` IS NOT NULL AND NOT `{col}` RLIKE {sql_text(pattern)}",
+        message=message_sql("charset", col, f"`{col}`"),
     )
 
 
 def default_rules(as_of: str) -> RuleSet:
-    """The built-in rule set; ``as_of`` is the latest allowed collection date."""
+    """The built-in rule set; ``as_of`` is the latest allowed collection date (``YYYY-MM-DD``)."""
     rows: list[RowRule] = []
     sheets: list[SheetRule] = []
 
     # stage 1
     rows.append(RowRule(
         name="check_null_keys", stage=1, k1=K1_STAGE1["null_keys"], k2=0, column="sample_name",
-        kind="null_keys", keyless=True,
-        applies=lambda: has_column("sample_name"),
-        fails=lambda: F.col("sample_name").isNull(),
-        message=lambda: F.lit("sample_name cannot be empty"),
+        kind="null_keys", keyless=True, applies=has_column("sample_name"),
+        fails="sample_name IS NULL", message=sql_text("sample_name cannot be empty"),
     ))
     sheets.append(SheetRule(
         name="check_unique_keys", stage=1, k1=K1_STAGE1["unique_keys"], k2=0, column="sample_name",
-        applies=lambda: has_column("sample_name"),
-        fails=lambda: F.count("sample_name") > F.count_distinct("sample_name"),
+        applies=has_column("sample_name"),
+        fails="count(sample_name) > count(DISTINCT sample_name)",
         message="sample_name must be unique",
     ))
 
@@ -219,79 +231,63 @@ def default_rules(as_of: str) -> RuleSet:
     for col in NOT_NULL_STAGE2:
         rows.append(RowRule(
             name="check_not_null", stage=2, k1=field_k1(col), k2=K2["not_null"], column=col, kind="not_null",
-            applies=lambda c=col: has_column(c),
-            fails=lambda c=col: F.col(c).isNull(),
-            message=_violation("not_null", col, F.col(col)),
+            applies=has_column(col), fails=f"`{col}` IS NULL", message=message_sql("not_null", col, f"`{col}`"),
         ))
     for col in ("batch", "run_number", "sample_name", "tags", "district"):
-        rows.append(_charset_rule(col, 2, field_k1(col), K2["charset"], lambda c=col: has_column(c)))
+        rows.append(_charset_rule(col, 2, field_k1(col), K2["charset"], has_column(col)))
     for col, words in ENUMS.items():
+        allowed = ", ".join(sql_text(w) for w in words)
         rows.append(RowRule(
             name="check_enum", stage=2, k1=field_k1(col), k2=K2["enum"], column=col, kind="enum",
-            applies=lambda c=col: has_column(c),
-            fails=lambda c=col, w=tuple(words): F.col(c).isNotNull() & ~F.col(c).isin(*w),
-            message=_violation("enum", col, F.col(col)),
+            applies=has_column(col), fails=f"`{col}` IS NOT NULL AND NOT `{col}` IN ({allowed})",
+            message=message_sql("enum", col, f"`{col}`"),
         ))
-    def d():
-        return parsed_date(F.col("collection_date"))
-
     rows.append(RowRule(
         name="check_date_range", stage=2, k1=field_k1("collection_date"), k2=K2["date_before"],
-        column="collection_date", kind="date_before",
-        applies=lambda: has_column("collection_date"),
-        fails=lambda: F.coalesce(d() <= F.lit(EARLIEST_DATE).cast("timestamp_ntz"), F.lit(False)),
-        message=lambda: F.lit("collection_date cannot be before 2019-01-01"),
+        column="collection_date", kind="date_before", applies=has_column("collection_date"),
+        fails=f"coalesce({DATE_SQL} <= TIMESTAMP_NTZ '{EARLIEST_DATE} 00:00:00', false)",
+        message=sql_text("collection_date cannot be before 2019-01-01"),
     ))
     rows.append(RowRule(
         name="check_date_range", stage=2, k1=field_k1("collection_date"), k2=K2["date_future"],
-        column="collection_date", kind="date_future",
-        applies=lambda: has_column("collection_date"),
-        fails=lambda: F.coalesce(d() > F.lit(as_of).cast("timestamp_ntz"), F.lit(False)),
-        message=lambda: F.lit("collection_date cannot be in the future"),
+        column="collection_date", kind="date_future", applies=has_column("collection_date"),
+        fails=f"coalesce({DATE_SQL} > TIMESTAMP_NTZ '{as_of} 00:00:00', false)",
+        message=sql_text("collection_date cannot be in the future"),
     ))
     sheets.append(SheetRule(
         name="check_date_only", stage=2, k1=field_k1("collection_date"), k2=K2["date_only"],
-        column="collection_date",
-        applies=lambda: has_column("collection_date"),
-        fails=lambda: F.bool_or(F.coalesce(d() != F.date_trunc("day", d()).cast("timestamp_ntz"), F.lit(True))),
+        column="collection_date", applies=has_column("collection_date"),
+        fails=f"bool_or(coalesce({DATE_SQL} <> CAST(CAST({DATE_SQL} AS DATE) AS TIMESTAMP_NTZ), true))",
         message="collection_date must be in form YYYY-MM-DD and cannot include the time",
     ))
     rows.append(RowRule(
-        name="check_country", stage=2, k1=field_k1("country"), k2=K2["country"], column="country",
-        kind="country",
-        applies=lambda: has_column("country"),
-        fails=lambda: F.col("country").isNotNull() & F.col("_country_a2").isNull(),
-        message=lambda: F.concat(F.col("country"), F.lit(" is not a valid ISO-3166-1 country")),
+        name="check_country", stage=2, k1=field_k1("country"), k2=K2["country"], column="country", kind="country",
+        applies=has_column("country"), fails="country IS NOT NULL AND _country_a2 IS NULL",
+        message="concat(country, ' is not a valid ISO-3166-1 country')",
     ))
     rows.append(RowRule(
         name="check_region", stage=2, k1=field_k1("region"), k2=K2["region"], column="region", kind="region",
-        applies=lambda: has_column("region"),
-        fails=lambda: F.col("region").isNotNull() & F.col("_region_known").isNull(),
-        message=lambda: F.concat(F.col("region"), F.lit(" is not a valid ISO-3166-2 region")),
+        applies=has_column("region"), fails="region IS NOT NULL AND _region_known IS NULL",
+        message="concat(region, ' is not a valid ISO-3166-2 region')",
     ))
     sheets.append(SheetRule(
         name="check_single_platform", stage=2, k1=field_k1("instrument_platform"), k2=K2["single_platform"],
-        column="instrument_platform",
-        applies=lambda: has_column("instrument_platform"),
-        fails=lambda: (F.count_distinct("instrument_platform")
-                       + F.max(F.col("instrument_platform").isNull().cast("int"))) != 1,
+        column="instrument_platform", applies=has_column("instrument_platform"),
+        fails="count(DISTINCT instrument_platform) + max(CAST(instrument_platform IS NULL AS INT)) <> 1",
         message="instrument_platform must be unique",
     ))
-    def pieces():
-        return F.split(F.col("tags"), ":", -1)
-
+    pieces = "split(tags, ':', -1)"
     rows.append(RowRule(
         name="check_duplicate_tags", stage=2, k1=K1_DUPLICATE_TAGS, k2=0, column="tags", kind="duplicate_tags",
-        applies=lambda: has_column("tags"),
-        fails=lambda: F.col("tags").isNotNull() & (F.size(F.array_distinct(pieces())) < F.size(pieces())),
-        message=lambda: F.lit("tags are duplicated"),
+        applies=has_column("tags"),
+        fails=f"tags IS NOT NULL AND size(array_distinct({pieces})) < size({pieces})",
+        message=sql_text("tags are duplicated"),
     ))
     rows.append(RowRule(
         name="check_allowed_tags", stage=2, k1=K1_ALLOWED_TAGS, k2=0, column="tags", kind="allowed_tags",
-        applies=lambda: has_column("tags") & F.col("_allowed").isNotNull(),
-        fails=lambda: F.col("tags").isNull()
-        | ~F.forall(pieces(), lambda t: F.array_contains(F.col("_allowed"), t)),
-        message=lambda: F.lit("tags do not validate"),
+        applies=f"{has_column('tags')} AND _allowed IS NOT NULL",
+        fails=f"tags IS NULL OR NOT forall({pieces}, t -> array_contains(_allowed, t))",
+        message=sql_text("tags do not validate"),
     ))
 
     # stage 4: the file columns of the layout, then sheet-wide consistency
@@ -299,30 +295,25 @@ def default_rules(as_of: str) -> RuleSet:
         k2 = FILE_COLUMNS.index(col)
         rows.append(RowRule(
             name="check_not_null", stage=4, k1=K1_STAGE4["not_null"], k2=k2, column=col, kind="not_null",
-            applies=lambda c=col: in_layout(c),
-            fails=lambda c=col: F.col(c).isNull(),
-            message=_violation("not_null", col, F.col(col)),
+            applies=in_layout(col), fails=f"`{col}` IS NULL", message=message_sql("not_null", col, f"`{col}`"),
         ))
-        rows.append(_charset_rule(col, 4, K1_STAGE4["charset"], k2, lambda c=col: in_layout(c)))
+        rows.append(_charset_rule(col, 4, K1_STAGE4["charset"], k2, in_layout(col)))
         rows.append(RowRule(
             name="check_suffix", stage=4, k1=K1_STAGE4["suffix"], k2=k2, column=col, kind="suffix",
-            applies=lambda c=col: in_layout(c),
-            fails=lambda c=col: F.col(c).isNotNull() & ~F.col(c).endswith(SUFFIXES[c]),
-            message=_violation("suffix", col, F.col(col)),
+            applies=in_layout(col),
+            fails=f"`{col}` IS NOT NULL AND NOT endswith(`{col}`, {sql_text(SUFFIXES[col])})",
+            message=message_sql("suffix", col, f"`{col}`"),
         ))
     sheets.append(SheetRule(
         name="check_region_in_country", stage=4, k1=K1_STAGE4["region_in_country"], k2=0,
-        applies=lambda: has_column("country") & has_column("region"),
-        fails=lambda: F.bool_or(
-            F.col("_country_a2").isNull()
-            | (F.col("region").isNotNull() & F.col("_region_in_country").isNull())
-        ),
+        applies=f"{has_column('country')} AND {has_column('region')}",
+        fails="bool_or(_country_a2 IS NULL OR (region IS NOT NULL AND _region_in_country IS NULL))",
         message="specified regions are not valid ISO-3166-2 regions for the specified country",
     ))
     sheets.append(SheetRule(
         name="check_layout_platform", stage=4, k1=K1_STAGE4["layout_platform"], k2=0,
-        applies=lambda: F.col("layout").isNotNull(),
-        fails=lambda: F.bool_or(F.coalesce(F.col("instrument_platform") != F.col("platform"), F.lit(True))),
+        applies="layout IS NOT NULL",
+        fails="bool_or(coalesce(instrument_platform <> platform, true))",
         message="FASTQ file columns and instrument_platform are inconsistent",
     ))
     return RuleSet(rows, sheets)
@@ -333,28 +324,40 @@ def default_rules(as_of: str) -> RuleSet:
 ERROR_COLUMNS = ["sheet_id", "stage", "k1", "k2", "row_idx", "sample", "error", "rule", "column"]
 
 
+def as_column(x: str | Callable[[], Column]) -> Column:
+    return F.expr(x) if isinstance(x, str) else x()
+
+
+def condition(r: RowRule) -> Column:
+    """True exactly when the row rule applies to the row and the row violates it."""
+    if isinstance(r.applies, str) and isinstance(r.fails, str):
+        return F.expr(f"coalesce(({r.applies}) AND ({r.fails}), false)")
+    return F.coalesce(as_column(r.applies) & as_column(r.fails), F.lit(False))
+
+
+def _row_violation(r: RowRule) -> Column:
+    column = sql_text(r.column) if r.column else "CAST(NULL AS STRING)"
+    if all(isinstance(x, str) for x in (r.applies, r.fails, r.message)):
+        return F.expr(
+            f"CASE WHEN coalesce(({r.applies}) AND ({r.fails}), false) THEN named_struct("
+            f"'stage', {r.stage}, 'k1', {r.k1}, 'k2', {r.k2}, 'error', CAST({r.message} AS STRING), "
+            f"'rule', {sql_text(r.name)}, 'column', {column}, 'keyless', {str(r.keyless).lower()}) END")
+    return F.when(condition(r), F.struct(
+        F.lit(r.stage).alias("stage"), F.lit(r.k1).alias("k1"), F.lit(r.k2).alias("k2"),
+        as_column(r.message).cast("string").alias("error"), F.lit(r.name).alias("rule"),
+        F.lit(r.column).cast("string").alias("column"), F.lit(r.keyless).alias("keyless")))
+
+
 def evaluate_row_rules(rows: DataFrame, rules: list[RowRule]) -> DataFrame:
     """All row rules in one projection: one output row per violation."""
     if not rules:
         return _empty_errors(rows)
-    structs = [
-        F.when(
-            F.coalesce(r.applies() & r.fails(), F.lit(False)),
-            F.struct(
-                F.lit(r.stage).alias("stage"), F.lit(r.k1).alias("k1"), F.lit(r.k2).alias("k2"),
-                r.message().alias("error"), F.lit(r.name).alias("rule"),
-                F.lit(r.column).cast("string").alias("column"), F.lit(r.keyless).alias("keyless"),
-            ),
-        )
-        for r in rules
-    ]
     v = rows.select("sheet_id", "row_idx", "sample_name",
-                    F.explode(F.array_compact(F.array(*structs))).alias("v"))
-    return v.select(
-        "sheet_id", F.col("v.stage").alias("stage"), F.col("v.k1").alias("k1"), F.col("v.k2").alias("k2"),
-        "row_idx",
-        F.when(F.col("v.keyless"), F.lit(None).cast("string")).otherwise(F.col("sample_name")).alias("sample"),
-        F.col("v.error").alias("error"), F.col("v.rule").alias("rule"), F.col("v.column").alias("column"),
+                    F.explode(F.array_compact(F.array(*[_row_violation(r) for r in rules]))).alias("v"))
+    return v.selectExpr(
+        "sheet_id", "v.stage AS stage", "v.k1 AS k1", "v.k2 AS k2", "row_idx",
+        "CASE WHEN v.keyless THEN CAST(NULL AS STRING) ELSE sample_name END AS sample",
+        "v.error AS error", "v.rule AS rule", "v.column AS column",
     )
 
 
@@ -362,31 +365,22 @@ def evaluate_sheet_rules(rows: DataFrame, rules: list[SheetRule]) -> DataFrame:
     """All sheet rules in one aggregate over each sheet's rows; sheets without rows give nothing."""
     if not rules:
         return _empty_errors(rows)
-    aggs = [
-        F.bool_or(r.applies()).alias(f"_a{i}") for i, r in enumerate(rules)
-    ] + [F.coalesce(r.fails(), F.lit(False)).alias(f"_f{i}") for i, r in enumerate(rules)]
+    aggs = [F.bool_or(as_column(r.applies)).alias(f"_a{i}") for i, r in enumerate(rules)]
+    aggs += [F.coalesce(as_column(r.fails), F.lit(False)).alias(f"_f{i}") for i, r in enumerate(rules)]
     per_sheet = rows.groupBy("sheet_id").agg(*aggs)
-    structs = [
-        F.when(
-            F.col(f"_a{i}") & F.col(f"_f{i}"),
-            F.struct(
-                F.lit(r.stage).alias("stage"), F.lit(r.k1).alias("k1"), F.lit(r.k2).alias("k2"),
-                F.lit(r.message).alias("error"), F.lit(r.name).alias("rule"),
-                F.lit(r.column).cast("string").alias("column"),
-            ),
-        )
-        for i, r in enumerate(rules)
-    ]
-    v = per_sheet.select("sheet_id", F.explode(F.array_compact(F.array(*structs))).alias("v"))
-    return v.select(
-        "sheet_id", F.col("v.stage").alias("stage"), F.col("v.k1").alias("k1"), F.col("v.k2").alias("k2"),
-        F.lit(None).cast("long").alias("row_idx"), F.lit(None).cast("string").alias("sample"),
-        F.col("v.error").alias("error"), F.col("v.rule").alias("rule"), F.col("v.column").alias("column"),
+    cases = ", ".join(
+        f"CASE WHEN _a{i} AND _f{i} THEN named_struct('stage', {r.stage}, 'k1', {r.k1}, 'k2', {r.k2}, "
+        f"'error', {sql_text(r.message)}, 'rule', {sql_text(r.name)}, "
+        f"'column', {sql_text(r.column) if r.column else 'CAST(NULL AS STRING)'}) END"
+        for i, r in enumerate(rules))
+    v = per_sheet.selectExpr("sheet_id", f"explode(array_compact(array({cases}))) AS v")
+    return v.selectExpr(
+        "sheet_id", "v.stage AS stage", "v.k1 AS k1", "v.k2 AS k2", "CAST(NULL AS BIGINT) AS row_idx",
+        "CAST(NULL AS STRING) AS sample", "v.error AS error", "v.rule AS rule", "v.column AS column",
     )
 
 
 def _empty_errors(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame(
+    return df.sparkSession.createDataFrame(
         [], "sheet_id string, stage int, k1 int, k2 int, row_idx bigint, sample string, error string, "
             "rule string, column string")

@@ -218,12 +218,13 @@ class Prepared:
 
 
 def prepare(inp: Inputs, lookups: bool = True) -> Prepared:
-    """Readable sheets and their annotated rows, each written once as a table.
+    """Readable sheets and their annotated rows; the rows are written once as a table.
 
-    Both feed many rule branches; writing them cuts the lineage so every
-    branch scans a small table instead of repeating the joins.
+    The rows feed many rule branches; writing them cuts the lineage so every
+    branch scans one table instead of repeating the joins. The per-sheet frame
+    is a small aggregate and is simply recomputed.
     """
-    info = materialize(sheet_info(inp.sheets, inp.sheet_rows), "sheet-info")
+    info = sheet_info(inp.sheets, inp.sheet_rows)
     rows = prepared_rows(inp.sheets, inp.sheet_rows, info)
     if lookups:
         rows = annotate_lookups(rows, inp)

@@ -18,6 +18,7 @@ from seqintake.operators.rules import (
     RuleSet,
     SheetRule,
     default_rules,
+    condition,
     render_message,
 )
 from seqintake.tables import Tables
@@ -189,17 +190,14 @@ def render_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rules = default_rules(AS_OF).only("check_not_null", "check_charset", "check_enum", "check_suffix")
     p = V.prepare(inputs(t, lookups=False), lookups=False)
-    kinds = []
-    for r in rules.row_rules:
-        kinds.append(F.when(F.coalesce(r.applies() & r.fails(), F.lit(False)), F.struct(
-            F.lit(r.column).alias("column"), F.lit(r.kind).alias("rule"),
-            F.col(r.column).alias("value"))))
+    kinds = [F.when(condition(r), F.struct(
+        F.lit(r.column).alias("_column"), F.lit(r.kind).alias("_rule"), F.col(r.column).alias("_value")))
+        for r in rules.row_rules]
     v = p.rows.select("sheet_id", "row_idx", "sample_name",
-                      F.explode(F.array_compact(F.array(*kinds))).alias("v"))
-    return v.select(
-        "sheet_id", "row_idx", F.col("sample_name").alias("sample"),
-        render_message(F.col("v.rule"), F.col("v.column"), F.col("v.value")).alias("error"),
-    )
+                      F.explode(F.array_compact(F.array(*kinds))).alias("v")).select(
+        "sheet_id", "row_idx", "sample_name", "v.*")
+    return v.select("sheet_id", "row_idx", F.col("sample_name").alias("sample"),
+                    render_message("_rule", "_column", "_value").alias("error"))
 
 
 def collect_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,9 +258,9 @@ def custom_rules() -> tuple[list[RowRule], list[SheetRule]]:
     """Two caller rules: a batch label longer than 32 characters, and more than one country per sheet."""
     row = RowRule(
         name="batch_length", stage=2, k1=K1_CUSTOM, k2=0, column="batch",
-        applies=lambda: F.array_contains(F.col("header"), "batch"),
-        fails=lambda: F.col("batch").isNotNull() & (F.length("batch") > 32),
-        message=lambda: F.lit("batch is too long"),
+        applies="array_contains(header, 'batch')",
+        fails="batch IS NOT NULL AND length(batch) > 32",
+        message="'batch is too long'",
     )
     sheet = SheetRule(
         name="one_country", stage=2, k1=K1_CUSTOM + 1, k2=0, column="country",
