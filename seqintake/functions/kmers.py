@@ -3,9 +3,9 @@
 A read position p matches when the k bases starting at p equal a k-mer of the
 target or of its reverse complement; a window holding anything but A, C, G, T
 never matches. ``covered`` counts read positions inside at least one matching
-window. Bases are packed two bits each, so a 15-mer is a 30-bit integer and the
-target's k-mers form one sorted ``int64`` array that every task searches with
-``numpy.searchsorted``.
+window. Bases are packed two bits each, so a 15-mer is a 30-bit integer; the
+target's k-mers travel as one sorted ``int64`` array, from which each Python
+worker builds once an exact membership table of one bit per possible k-mer.
 
 The per-read work runs in an Arrow-batched pandas UDF: a batch of reads is
 concatenated into one byte buffer, window codes are computed for the whole
@@ -15,6 +15,8 @@ out, so there is no Python loop over reads or bases.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 
@@ -34,13 +36,48 @@ def _window_codes(buf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     bad = (codes > 3).astype(np.int32)
     bad_csum = np.concatenate(([0], np.cumsum(bad)))
     clean = (bad_csum[k:] - bad_csum[:-k]) == 0
+    m = n - k + 1
+    if k == 15:
+        # 15 = 8 + 4 + 3 bases: build 4-mers, then 8-mers, then join the pieces
+        v = (codes & 3).astype(np.uint32)
+        c4 = (v[0:n - 3] << 6) | (v[1:n - 2] << 4) | (v[2:n - 1] << 2) | v[3:n]
+        c8 = (c4[0:n - 7] << 8) | c4[4:n - 3]
+        out = (c8[0:m] << 14) | (c4[8:8 + m] << 6) | (v[12:12 + m] << 4) | (v[13:13 + m] << 2) | v[14:14 + m]
+        return out.astype(np.int64), clean
     vals = (codes & 3).astype(np.int64)
-    out = np.zeros(n - k + 1, dtype=np.int64)
+    out = np.zeros(m, dtype=np.int64)
     for j in range(k):
-        out = (out << 2) | vals[j:n - k + 1 + j]
+        out = (out << 2) | vals[j:m + j]
     return out, clean
 
 
+# Exact membership tables (one bit per possible k-mer) are used up to this k:
+# 4^15 bits = 128 MiB, a fixed size whatever the target. Larger k falls back
+# to binary search in the sorted k-mer array.
+MAX_TABLE_K = 15
+_TABLES: dict[tuple, np.ndarray] = {}
+
+
+def _member_table(kmers: np.ndarray, k: int) -> np.ndarray:
+    key = (k, kmers.shape[0], hashlib.sha1(kmers.tobytes()).hexdigest())
+    table = _TABLES.get(key)
+    if table is None:
+        table = np.zeros((4 ** k + 7) // 8, dtype=np.uint8)
+        np.bitwise_or.at(table, kmers >> 3, (1 << (kmers & 7)).astype(np.uint8))
+        _TABLES.clear()
+        _TABLES[key] = table
+    return table
+
+
+def _is_kmer(codes: np.ndarray, kmers: np.ndarray, k: int) -> np.ndarray:
+    if k <= MAX_TABLE_K:
+        table = _member_table(kmers, k)
+        return ((table[codes >> 3] >> (codes & 7).astype(np.uint8)) & 1).astype(bool)
+    idx = np.searchsorted(kmers, codes)
+    idx[idx >= kmers.shape[0]] = kmers.shape[0] - 1
+    return kmers[idx] == codes
+
+
 def target_kmers(seq: str, k: int = K) -> np.ndarray:
     """Sorted distinct codes of all clean k-windows of ``seq`` and its reverse complement."""
     fwd = seq.encode("ascii")
@@ -90,14 +127,13 @@ def _covered_slice(seqs: pd.Series, kmers: np.ndarray, k: int) -> np.ndarray:
     # window g belongs to the read containing g; it is valid only if it ends inside that read
     read_of = np.repeat(np.arange(len(lengths)), lengths)[: codes.shape[0]]
     inside = (np.arange(codes.shape[0]) + k) <= ends[read_of]
-    idx = np.searchsorted(kmers, codes)
-    idx[idx >= kmers.shape[0]] = kmers.shape[0] - 1
-    hit = clean & inside & (kmers[idx] == codes)
-    # positions covered by a hit window: +1 at its start, -1 k later (never past the read's end)
+    hit = clean & inside & _is_kmer(codes, kmers, k)
+    # positions covered by a hit window: +1 at its start, -1 k later (never past the read's end);
+    # hit starts are distinct, so plain indexed updates suffice
     diff = np.zeros(total + 1, dtype=np.int32)
     hs = np.nonzero(hit)[0]
-    np.add.at(diff, hs, 1)
-    np.add.at(diff, hs + k, -1)
+    diff[hs] += 1
+    diff[hs + k] -= 1
     cov = np.cumsum(diff[:-1]) > 0
     csum = np.concatenate(([0], np.cumsum(cov, dtype=np.int64)))
     return (csum[ends] - csum[starts]).astype(np.int32)

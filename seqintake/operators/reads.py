@@ -178,6 +178,7 @@ def keep_target_pairs(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataF
 
 def kept_templates(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataFrame:
     """``sheet_id, sample_name, read_idx, kept`` for every template, single or paired."""
+    kmers = kmers if kmers is not None else target_kmer_array(genomes)
     single = keep_target_reads(reads, genomes, kmers).select("sheet_id", "sample_name", "read_idx", "kept")
     pairs = keep_target_pairs(reads, genomes, kmers).select("sheet_id", "sample_name", "read_idx", "kept")
     return single.unionByName(pairs)
@@ -233,6 +234,7 @@ def clean_samples(rows: DataFrame, offered: DataFrame, genomes: DataFrame, kmers
     ``rows``: ``reads_in`` templates offered, ``reads_kept``, ``status`` and
     ``sheet_failed`` (some sample of the same sheet kept nothing).
     """
+    kmers = kmers if kmers is not None else target_kmer_array(genomes)
     templates = kept_templates(offered, genomes, kmers)
     counts = templates.groupBy("sheet_id", "sample_name").agg(
         F.count(F.lit(1)).alias("reads_in"), F.count_if(F.col("kept")).alias("reads_kept"))
