@@ -129,8 +129,8 @@ def target_kmer_array(genomes: DataFrame, path: str = TARGET_PATH) -> np.ndarray
     if stats["n"] != 1:
         raise ValueError(f"expected one target record at {path}, found {stats['n']}")
     if stats["bases"] > MAX_TARGET_BASES:
-        raise ValueError(f"target of {stats['bases']} bases exceeds {MAX_TARGET_BASES}; "
-                         "use score_reads_by_join")
+        raise ValueError(f"target of {stats['bases']} bases exceeds the broadcast bound of "
+                         f"{MAX_TARGET_BASES} bases")
     return KM.target_kmers(target.first()["seq"])
 
 
