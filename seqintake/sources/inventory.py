@@ -21,3 +21,32 @@ def file_inventory(sheets: DataFrame, sheet_rows: DataFrame, files: DataFrame) -
                             F.concat(F.col("base_dir"), F.lit("/"), F.col("f.cell")).alias("path"))
     j = named.join(files.select("path", "length"), "path", "left")
     return j.select("sheet_id", "row_idx", "column", "path", F.col("length").isNotNull().alias("exists"), "length")
+
+
+def _stat(batches):
+    import pandas as pd
+
+    from seqintake.sinks.files import resolve
+
+    for pdf in batches:
+        exists, length = [], []
+        for uri in pdf["uri"]:
+            fs, path = resolve(uri)
+            info = fs.get_file_info(path)
+            is_file = info.type.name == "File"
+            exists.append(is_file)
+            length.append(info.size if is_file else None)
+        yield pd.DataFrame({"path": pdf["path"], "exists": exists, "length": pd.array(length, dtype="Int64")})
+
+
+def stat_files(paths: DataFrame) -> DataFrame:
+    """Existence and size of stored files: ``path, exists, length``.
+
+    ``paths`` lists ``path`` (the name reported) and ``uri`` (where to look).
+    Files are looked up by tasks, spread by path; unlike a binary file scan
+    this sees empty files and names starting with ``_`` or ``.``, and a
+    missing file is a row with ``exists = false`` rather than an error.
+    """
+    n = max(1, paths.sparkSession.sparkContext.defaultParallelism)
+    return paths.select("path", "uri").distinct().repartition(n, "path") \
+        .mapInPandas(_stat, "path string, exists boolean, length long")

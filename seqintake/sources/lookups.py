@@ -41,3 +41,22 @@ def read_geography(countries: DataFrame, subdivisions: DataFrame) -> DataFrame:
     return countries.select("alpha_3", "alpha_2").join(subs, "alpha_2", "left").select(
         "alpha_3", "alpha_2", "region"
     )
+
+
+USER_DETAILS_SCHEMA = ("userOrgDtl array<struct<userName: string, organisation: string, "
+                       "tags: array<struct<tagName: string>>>>")
+
+
+def allowed_tags_from_user_details(details: DataFrame) -> DataFrame:
+    """Allow-lists from user-details JSON documents: ``organisation, tag``.
+
+    ``details`` holds one JSON text per row in column ``document``; the first
+    organisation entry of each document supplies the organisation and its
+    tags. An organisation whose entry lists no tags gets ``tag = null`` (an
+    empty list), as with raw allow-list lines.
+    """
+    first = details.select(F.from_json("document", USER_DETAILS_SCHEMA).alias("d")) \
+        .select(F.get(F.col("d.userOrgDtl"), 0).alias("o")).filter(F.col("o").isNotNull())
+    tags = first.select(F.col("o.organisation").alias("organisation"),
+                        F.explode_outer(F.transform("o.tags", lambda t: t["tagName"])).alias("tag"))
+    return tags.distinct()
