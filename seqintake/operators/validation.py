@@ -236,14 +236,15 @@ def rule_errors(p: Prepared, rules: RuleSet) -> DataFrame:
         evaluate_sheet_rules(p.rows, rules.sheet_rules))
 
 
-def collect_errors(inp: Inputs, as_of: str, rules: RuleSet | None = None) -> DataFrame:
+def collect_errors(inp: Inputs, as_of: str, rules: RuleSet | None = None, prepared: Prepared | None = None
+                   ) -> DataFrame:
     """Every error of every rule for every sheet, ungated, numbered in reporting order.
 
     Columns: ``sheet_id, stage, position, row_idx, sample, error`` plus the
     ordering keys ``k1, k2``.
     """
     rules = rules if rules is not None else default_rules(as_of)
-    p = prepare(inp)
+    p = prepared if prepared is not None else prepare(inp)
     parts = [
         audit_sheets(inp.sheets, inp.files),
         check_empty_sheet(p.info, inp.sheet_rows),
@@ -297,14 +298,14 @@ def validate_sheets(inp: Inputs, as_of: str, rules: RuleSet | None = None) -> Da
 
     Columns: ``sheet_id, status, position, sample, files, error``.
     """
-    gated = gate_stages(collect_errors(inp, as_of, rules))
+    p = prepare(inp)
+    gated = gate_stages(collect_errors(inp, as_of, rules, p))
     failures = gated.select(
         "sheet_id", F.lit("failure").alias("status"), F.col("position").cast("int").alias("position"),
         "sample", F.lit(None).cast("array<string>").alias("files"), "error",
     )
     failed = gated.select("sheet_id").distinct()
-    info = sheet_info(inp.sheets, inp.sheet_rows)
-    rows = prepared_rows(inp.sheets, inp.sheet_rows, info).join(failed, "sheet_id", "left_anti")
+    rows = p.rows.join(failed, "sheet_id", "left_anti")
     ok = number_within(read_file_names(rows), ["sheet_id"], [], "row_idx", "position")
     completed = ok.select(
         "sheet_id", F.lit("completed").alias("status"), F.col("position").cast("int").alias("position"),
