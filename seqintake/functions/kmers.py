@@ -157,3 +157,19 @@ def target_kmer_strings(seq: str, k: int = K) -> set[str]:
             if set(w) <= set("ACGT"):
                 out.add(w)
     return out
+
+
+def window_hits(seqs: pd.Series, k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(read number, position, code)`` of every clean k-window of every read in ``seqs``."""
+    filled = seqs.fillna("")
+    lengths = filled.str.len().to_numpy(dtype=np.int64)
+    buf = np.frombuffer("".join(filled.tolist()).encode("latin-1", "replace"), dtype=np.uint8)
+    if buf.shape[0] < k:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+    ends = starts + lengths
+    codes, clean = _window_codes(buf, k)
+    read_of = np.repeat(np.arange(len(lengths)), lengths)[: codes.shape[0]]
+    g = np.arange(codes.shape[0])
+    keep = clean & ((g + k) <= ends[read_of])
+    return read_of[keep], (g - starts[read_of])[keep], codes[keep]

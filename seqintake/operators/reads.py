@@ -134,6 +134,44 @@ def target_kmer_array(genomes: DataFrame, path: str = TARGET_PATH) -> np.ndarray
     return KM.target_kmers(target.first()["seq"])
 
 
+def _target_windows(batches):
+    for pdf in batches:
+        _, _, codes = KM.window_hits(pdf["seq"])
+        rc = pdf["seq"].map(lambda x: x[::-1].translate(str.maketrans("ACGT", "TGCA")))
+        _, _, rcodes = KM.window_hits(rc)
+        yield pd.DataFrame({"code": np.unique(np.concatenate([codes, rcodes]))})
+
+
+def _read_windows(batches):
+    for pdf in batches:
+        read, pos, code = KM.window_hits(pdf["seq"])
+        yield pd.DataFrame({"_rid": pdf["_rid"].to_numpy()[read], "pos": pos.astype(np.int64), "code": code})
+
+
+def score_reads_by_join(reads: DataFrame, genomes: DataFrame, path: str = TARGET_PATH) -> DataFrame:
+    """``score_reads`` for targets too large to broadcast: a join instead of a lookup table.
+
+    The target's k-mer codes become a table; every clean window of every read
+    becomes a ``(read, position, code)`` row, joined to it by a shuffle on the
+    code. A read's matching positions are gathered (at most one per base of
+    that read) and its covered bases are the union of the matching windows.
+    """
+    target = target_sequence(genomes, path).mapInPandas(_target_windows, "code long").distinct()
+    keyed = reads.withColumn("_rid", F.monotonically_increasing_id())
+    windows = keyed.select("_rid", "seq").mapInPandas(_read_windows, "_rid long, pos long, code long")
+    hits = windows.join(target, "code", "left_semi")
+    k = KM.K
+    covered = hits.groupBy("_rid").agg(F.array_sort(F.collect_list("pos")).alias("_p")).select(
+        "_rid",
+        F.aggregate("_p", F.struct(F.lit(-(10 ** 12)).cast("long").alias("prev"), F.lit(0).cast("long").alias("n")),
+                    lambda acc, p: F.struct(p.alias("prev"),
+                                            (acc["n"] + F.least(F.lit(k).cast("long"), p - acc["prev"])).alias("n")),
+                    lambda acc: acc["n"]).cast("int").alias("covered"))
+    scored = keyed.join(covered, "_rid", "left").withColumn("covered", F.coalesce("covered", F.lit(0))) \
+        .withColumn("length", F.length("seq").cast("int")).drop("_rid")
+    return scored.withColumn("passed", passes(F.col("covered"), F.col("length")))
+
+
 def coverage_udf(kmer_broadcast):
     """A pandas UDF scoring reads against a broadcast k-mer array."""
     @F.pandas_udf("int")
@@ -146,9 +184,21 @@ def passes(covered: Column, length: Column) -> Column:
     return (covered >= F.lit(MIN_COVERED)) | (covered.cast("double") >= F.lit(MIN_FRACTION) * length)
 
 
+def target_fits(genomes: DataFrame, path: str = TARGET_PATH) -> bool:
+    """Whether the target is within the broadcast bound (measured by a Spark aggregate)."""
+    bases = target_sequence(genomes, path).agg(F.max(F.length("seq"))).first()[0]
+    return bases is not None and bases <= MAX_TARGET_BASES
+
+
 def score_reads(reads: DataFrame, genomes: DataFrame, kmers: np.ndarray | None = None) -> DataFrame:
-    """Add ``length``, ``covered`` and ``passed`` to every read; a narrow map, no shuffle."""
+    """Add ``length``, ``covered`` and ``passed`` to every read.
+
+    Within the size bound the target's k-mers are broadcast and scoring is a
+    narrow map with no shuffle; beyond it :func:`score_reads_by_join` is used.
+    """
     spark = reads.sparkSession
+    if kmers is None and not target_fits(genomes):
+        return score_reads_by_join(reads, genomes)
     arr = kmers if kmers is not None else target_kmer_array(genomes)
     bc = spark.sparkContext.broadcast(arr)
     covered = coverage_udf(bc)(F.col("seq"))
@@ -178,7 +228,8 @@ def keep_target_pairs(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataF
 
 def kept_templates(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataFrame:
     """``sheet_id, sample_name, read_idx, kept`` for every template, single or paired."""
-    kmers = kmers if kmers is not None else target_kmer_array(genomes)
+    if kmers is None and target_fits(genomes):
+        kmers = target_kmer_array(genomes)
     single = keep_target_reads(reads, genomes, kmers).select("sheet_id", "sample_name", "read_idx", "kept")
     pairs = keep_target_pairs(reads, genomes, kmers).select("sheet_id", "sample_name", "read_idx", "kept")
     return single.unionByName(pairs)
@@ -234,7 +285,8 @@ def clean_samples(rows: DataFrame, offered: DataFrame, genomes: DataFrame, kmers
     ``rows``: ``reads_in`` templates offered, ``reads_kept``, ``status`` and
     ``sheet_failed`` (some sample of the same sheet kept nothing).
     """
-    kmers = kmers if kmers is not None else target_kmer_array(genomes)
+    if kmers is None and target_fits(genomes):
+        kmers = target_kmer_array(genomes)
     templates = kept_templates(offered, genomes, kmers)
     counts = templates.groupBy("sheet_id", "sample_name").agg(
         F.count(F.lit(1)).alias("reads_in"), F.count_if(F.col("kept")).alias("reads_kept"))

@@ -85,3 +85,24 @@ def test_fastq_round_trip_is_exact_and_repeatable(spark):
         assert gzip.decompress(data).count(b"\n") == 4 * f["n_records"]
     dig = {r["path"]: r["md5"] for r in digest_files(first.select("path")).collect()}
     assert dig == {r["path"]: r["md5"] for r in first.collect()}
+
+
+def test_join_scorer_equals_broadcast_scorer(spark):
+    rnd = random.Random(19)
+    target = "".join(rnd.choice("ACGT") for _ in range(2500))
+    genomes = spark.createDataFrame([("reference/target.fasta", 0, "t", target)],
+                                    "path string, record_idx bigint, header string, seq string")
+    rows = []
+    for i in range(120):
+        n = rnd.choice([5, 15, 40, 150, 900])
+        if i % 2 and n <= len(target):
+            p = rnd.randrange(len(target) - n + 1)
+            s = "".join(c if rnd.random() > 0.05 else rnd.choice("ACGTN") for c in target[p:p + n])
+        else:
+            s = "".join(rnd.choice("ACGT") for _ in range(n))
+        rows.append(("s", "x", i, 0, "n", s, "I" * n))
+    reads = spark.createDataFrame(rows, "sheet_id string, sample_name string, read_idx bigint, mate int, "
+                                        "name string, seq string, qual string")
+    by_join = {r["read_idx"]: r["covered"] for r in RD.score_reads_by_join(reads, genomes).collect()}
+    by_table = {r["read_idx"]: r["covered"] for r in RD.score_reads(reads, genomes).collect()}
+    assert by_join == by_table
