@@ -16,16 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 16
 
 
-def _c(x):
-    return F.col(x) if isinstance(x, str) else x
-
-
 def number_within(
     df: DataFrame,
     group: Sequence[str],

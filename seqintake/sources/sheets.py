@@ -8,7 +8,6 @@ swap columns, and nothing is inferred: every cell stays text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
