@@ -19,3 +19,12 @@ def job(name):
 def test_matches_sql(spark, sf001, name):
     ok, msg = oracle.compare(job(name)(spark, sf001), sf001, oracle.oracle_text(name))
     assert ok, msg
+
+
+def test_rendered_messages_equal_the_four_cell_checks(spark, sf001):
+    cols = ["sheet_id", "row_idx", "sample", "error"]
+    rendered = validation_jobs.render_errors(spark, sf001).select(*cols)
+    union = validation_jobs.check_not_null(spark, sf001).select(*cols)
+    for check in (validation_jobs.check_charset, validation_jobs.check_enum, validation_jobs.check_suffix):
+        union = union.unionByName(check(spark, sf001).select(*cols))
+    assert rendered.exceptAll(union).count() == 0 and union.exceptAll(rendered).count() == 0
