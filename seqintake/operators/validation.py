@@ -154,10 +154,21 @@ def file_cells(rows: DataFrame) -> DataFrame:
     return exploded.select("sheet_id", "row_idx", "sample_name", "base_dir", "column", value.alias("cell"))
 
 
+def named_files(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The inventory rows (``path, length``) of the given paths only.
+
+    The inventory of all stored files can be far larger than the set of paths
+    the sheets name. A semi join against the distinct named paths (broadcast
+    when small) reduces it while it is scanned, so the outer join that follows
+    never shuffles the whole inventory.
+    """
+    return files.select("path", "length").join(paths.select("path").distinct(), "path", "left_semi")
+
+
 def check_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Missing, absent or tiny read files; stage 3 for BAM, 4 for FASTQ."""
     fc = file_cells(rows).withColumn("path", F.concat(F.col("base_dir"), F.lit("/"), F.col("cell")))
-    inv = files.select("path", "length")
+    inv = named_files(files, fc.select("path"))
     j = fc.join(inv, "path", "left")
     error = (
         F.when(F.col("cell").isNull(), F.concat(F.col("column"), F.lit(" not specified")))
@@ -196,7 +207,8 @@ def check_unique_files(rows: DataFrame) -> DataFrame:
 
 def audit_sheets(sheets: DataFrame, files: DataFrame) -> DataFrame:
     """Sheets whose file is absent, or whose first line is not UTF-8 after one BOM."""
-    stored = files.select(F.col("path").alias("sheet_id")).withColumn("_exists", F.lit(True))
+    stored = named_files(files, sheets.select(F.col("sheet_id").alias("path"))) \
+        .select(F.col("path").alias("sheet_id")).withColumn("_exists", F.lit(True))
     j = sheets.select("sheet_id", "header_bytes").join(stored, "sheet_id", "left")
     hb = F.col("header_bytes")
     bom = F.lit(bytes([0xEF, 0xBB, 0xBF]))

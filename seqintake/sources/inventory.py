@@ -19,7 +19,8 @@ def file_inventory(sheets: DataFrame, sheet_rows: DataFrame, files: DataFrame) -
     with_dir = cells.join(sheets.select("sheet_id", "base_dir"), "sheet_id")
     named = with_dir.select("sheet_id", "row_idx", F.col("f.column").alias("column"),
                             F.concat(F.col("base_dir"), F.lit("/"), F.col("f.cell")).alias("path"))
-    j = named.join(files.select("path", "length"), "path", "left")
+    stored = files.select("path", "length").join(named.select("path").distinct(), "path", "left_semi")
+    j = named.join(stored, "path", "left")
     return j.select("sheet_id", "row_idx", "column", "path", F.col("length").isNotNull().alias("exists"), "length")
 
 
