@@ -229,18 +229,19 @@ class Prepared:
     rows: DataFrame
 
 
-def prepare(inp: Inputs, lookups: bool = True) -> Prepared:
+def prepare(inp: Inputs, lookups: bool = True, write: bool = True) -> Prepared:
     """Readable sheets and their annotated rows; the rows are written once as a table.
 
     The rows feed many rule branches; writing them cuts the lineage so every
     branch scans one table instead of repeating the joins. The per-sheet frame
-    is a small aggregate and is simply recomputed.
+    is a small aggregate and is simply recomputed. ``write=False`` keeps the
+    rows lazy, for callers that read them once.
     """
     info = sheet_info(inp.sheets, inp.sheet_rows)
     rows = prepared_rows(inp.sheets, inp.sheet_rows, info)
     if lookups:
         rows = annotate_lookups(rows, inp)
-    return Prepared(info, materialize(rows, "sheet-cells"))
+    return Prepared(info, materialize(rows, "sheet-cells") if write else rows)
 
 
 def rule_errors(p: Prepared, rules: RuleSet) -> DataFrame:

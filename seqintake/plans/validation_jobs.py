@@ -41,7 +41,8 @@ def _rule_check(spark, tables_dir, names, out=ROW_OUT, lookups=True, stages=None
     if stages is not None:
         rules = RuleSet([r for r in rules.row_rules if r.stage in stages],
                         [r for r in rules.sheet_rules if r.stage in stages])
-    p = V.prepare(inputs(t), lookups=lookups)
+    one_kind = not rules.row_rules or not rules.sheet_rules
+    p = V.prepare(inputs(t), lookups=lookups, write=not one_kind)
     return V.rule_errors(p, rules).select(*out)
 
 
@@ -154,14 +155,14 @@ def check_unexpected_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read-file cells that are empty, name no stored file, or a file under 100 bytes."""
     t = Tables(spark, tables_dir)
-    p = V.prepare(inputs(t, lookups=False), lookups=False)
+    p = V.prepare(inputs(t, lookups=False), lookups=False, write=False)
     return V.check_files(p.rows, t.files).select(*ROW_OUT_STAGED)
 
 
 def check_unique_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read-file paths named more than once within one column of a sheet."""
     t = Tables(spark, tables_dir)
-    p = V.prepare(inputs(t, lookups=False), lookups=False)
+    p = V.prepare(inputs(t, lookups=False), lookups=False, write=False)
     return V.check_unique_files(p.rows).select(*ROW_OUT)
 
 
