@@ -2,10 +2,10 @@
 
 import pytest
 
-from seqintake.plans import identity_jobs, reads_jobs, submission_jobs, validation_jobs
+from seqintake.plans import identity_jobs, reads_jobs, results_jobs, submission_jobs, validation_jobs
 from tests import oracle
 
-MODULES = (validation_jobs, identity_jobs, reads_jobs, submission_jobs)
+MODULES = (validation_jobs, identity_jobs, reads_jobs, submission_jobs, results_jobs)
 
 
 def job(name):
