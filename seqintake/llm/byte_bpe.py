@@ -6,7 +6,8 @@ shuffled by word, each distinct word is encoded once, and its ids are joined
 back and put in their places. The most frequent pre-tokens would make up most
 of that shuffle and its hottest keys. A table of them, of a bounded size, is
 encoded beforehand and sent to all tasks instead. Which words are in it decides
-only the way their ids take, not the ids.
+only the way their ids take, not the ids. Texts travel as compressed word
+numbers, which take half the room of the texts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +73,8 @@ def frequent_words(texts: DataFrame) -> pa.Array:
     return counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").toArrow()["word"].combine_chunks()
 
 
-def _places(tokens: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All pre-tokens of a batch, the rows' offsets among them, and each one's place in ``frequent`` or -1."""
+def _numbered(tokens: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All pre-tokens of a batch, the rows' offsets among them, and each one's number in ``frequent`` or -1."""
     offsets = np.asarray(tokens.offsets)
     words = tokens.flatten()
     distinct = words.dictionary_encode()
@@ -83,7 +85,7 @@ def _places(tokens: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarray,
 def _rare(frequent: pa.Array):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, offsets, known = _places(batch["tokens"], frequent)
+            words, offsets, known = _numbered(batch["tokens"], frequent)
             at = np.flatnonzero(known < 0)
             row = np.searchsorted(offsets, at, side="right") - 1
             yield pa.RecordBatch.from_pydict({
@@ -92,40 +94,51 @@ def _rare(frequent: pa.Array):
     return run
 
 
+def _word_numbers(frequent: pa.Array):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            _, offsets, known = _numbered(batch["tokens"], frequent)
+            known = known.astype("<i4")
+            columns = {name: batch[name] for name in ("doc_id", "key", "text_key")}
+            yield pa.RecordBatch.from_pydict(columns | {"numbers": pa.array(
+                [compress(known[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
+    return run
+
+
 def _encode_sorted(ranks: bytes):
     """Encodes words that arrive in order, so that equal ones are neighbours."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last, ids = _encoder(ranks).encode_ordinary, None, []
+        encode, last, ids = _encoder(ranks).encode_ordinary, None, b""
         for batch in batches:
             out = []
             for word in batch["word"].to_pylist():
                 if word != last:
-                    last, ids = word, encode(word)
+                    last, ids = word, np.array(encode(word), "<i4").tobytes()
                 out.append(ids)
             yield pa.RecordBatch.from_pydict({"key": batch["key"], "text_key": batch["text_key"], "place": batch["place"],
-                                              "ids": pa.array(out, pa.list_(pa.int32()))})
+                                              "ids": pa.array(out, pa.binary())})
     return run
 
 
-def _assemble(frequent: pa.Array, ids: np.ndarray, offsets: np.ndarray):
+def _assemble(ids: np.ndarray, offsets: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            _, rows, known = _places(batch["tokens"], frequent)
-            rare = batch["rare"].flatten()  # in the order of rows and places, as the unknown words are
-            unknown = np.flatnonzero(known < 0)
-            if len(rare) != len(unknown):
+            known = [np.frombuffer(decompress(numbers), "<i4") for numbers in batch["numbers"].to_pylist()]
+            rows = np.concatenate([[0], np.cumsum([len(k) for k in known])])
+            word = np.concatenate([*known, np.empty(0, "<i4")]).astype(np.int64)
+            unknown = np.flatnonzero(word < 0)
+            own = batch["rare"].flatten().field("ids").to_pylist()  # by row and place, as the unknown words are
+            if len(own) != len(unknown):
                 raise ValueError("some words have no ids")
-            own = rare.field("ids") if len(rare) else pa.array([], pa.list_(pa.int32()))
-            values = np.concatenate([ids, own.flatten().to_numpy().astype(np.int32)])
-            ends = np.asarray(own.offsets).astype(np.int64) if len(own) else np.zeros(1, np.int64)
-            starts = np.concatenate([offsets[:-1], ends[:-1] - ends[0] + len(ids)])
-            sizes = np.concatenate([np.diff(offsets), np.diff(ends)])
-            word = known.astype(np.int64)
+            values = np.concatenate([ids, np.frombuffer(b"".join(own), "<i4")])
+            sizes = np.concatenate([np.diff(offsets), np.array([len(o) // 4 for o in own], np.int64)])
+            starts = np.cumsum(sizes) - sizes
             word[unknown] = len(offsets) - 1 + np.arange(len(unknown))
             before = np.concatenate([[0], np.cumsum(sizes[word])]).astype(np.int64)
             where = np.repeat(starts[word] - before[:-1], sizes[word]) + np.arange(before[-1])
-            columns = {name: batch[name] for name in batch.schema.names if name not in ("tokens", "rare")}
-            yield pa.RecordBatch.from_pydict(columns | {"ids": _lists(values[where], before[rows])})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": _lists(values[where], before[rows])})
     return run
 
 
@@ -137,21 +150,25 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     alike. Letters and digits are those of the Unicode version of the Java
     runtime.
     """
-    # Rows are told apart by id and text, so repeated ids and null ids do no harm.
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns({
-        "key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text_key": F.xxhash64("text")})
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("key"))
+    # Where ids repeat, rows are told apart by their texts too.
+    unique = texts.groupBy("key").count().filter("count > 1").isEmpty()
+    texts = texts.withColumn("text_key", F.lit(0).cast("long") if unique else F.xxhash64("text"))
     frequent = frequent_words(texts.select("text"))
     ids, offsets = _encoded_words(frequent.to_pylist(), ranks)
-    rare = (texts.select("key", "text_key", pre_tokens(F.col("text")).alias("tokens"))
+    tokens = pre_tokens(F.col("text")).alias("tokens")
+    rare = (texts.select("key", "text_key", tokens)
             .mapInArrow(_rare(frequent), "key long, text_key long, place int, word string")
             .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(_encode_sorted(ranks), "key long, text_key long, place int, ids array<int>")
+            .mapInArrow(_encode_sorted(ranks), "key long, text_key long, place int, ids binary")
             .groupBy("key", "text_key").agg(F.array_sort(F.collect_set(F.struct("place", "ids"))).alias("rare")))
-    none = F.array().cast("array<struct<place:int,ids:array<int>>>")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return (texts.join(rare, ["key", "text_key"], "left")
-            .select("doc_id", pre_tokens(F.col("text")).alias("tokens"), F.coalesce("rare", none).alias("rare"))
-            .mapInArrow(_assemble(frequent, ids, offsets), f"doc_id {kind}, ids array<int>"))
+    none = F.array().cast("array<struct<place:int,ids:binary>>")
+    return (texts.select("doc_id", "key", "text_key", tokens)
+            .mapInArrow(_word_numbers(frequent), f"doc_id {kind}, key long, text_key long, numbers binary")
+            .join(rare, ["key", "text_key"], "left")
+            .select("doc_id", "numbers", F.coalesce("rare", none).alias("rare"))
+            .mapInArrow(_assemble(ids, offsets), f"doc_id {kind}, ids array<int>"))
 
 
 def _byte_table(ranks: bytes) -> pa.Array:
