@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqintake.llm.frames import table
+from seqintake.llm.words import portions
 
 # (?U) gives \s its Unicode meaning in Java.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -84,7 +85,7 @@ def _numbered(tokens: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarra
 
 def _rare(frequent: pa.Array):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             words, offsets, known = _numbered(batch["tokens"], frequent)
             at = np.flatnonzero(known < 0)
             row = np.searchsorted(offsets, at, side="right") - 1
@@ -97,7 +98,7 @@ def _rare(frequent: pa.Array):
 def _word_numbers(frequent: pa.Array):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
+        for batch in portions(batches):
             _, offsets, known = _numbered(batch["tokens"], frequent)
             known = known.astype("<i4")
             columns = {name: batch[name] for name in ("doc_id", "key", "text_key")}
@@ -124,7 +125,7 @@ def _encode_sorted(ranks: bytes):
 def _assemble(ids: np.ndarray, offsets: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in portions(batches):
             known = [np.frombuffer(decompress(numbers), "<i4") for numbers in batch["numbers"].to_pylist()]
             rows = np.concatenate([[0], np.cumsum([len(k) for k in known])])
             word = np.concatenate([*known, np.empty(0, "<i4")]).astype(np.int64)
@@ -198,7 +199,7 @@ def digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of encoded rows, to compare with other encoders."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _byte_table(ranks)
-        for batch in batches:
+        for batch in portions(batches):
             ids, offsets = batch["ids"].flatten().to_numpy().astype("<u4"), np.asarray(batch["ids"].offsets)
             offsets = offsets - offsets[0]
             yield pa.RecordBatch.from_pydict({

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from seqintake.llm.frames import checkpointed, table
-from seqintake.llm.words import ngrams, summed, word_hashes
+from seqintake.llm.words import ngrams, portions, summed, word_hashes
 
 CELLS = 1 << 16  # for each of the four kinds of n-gram
 LABELLED_ROWS = 20_000
@@ -58,7 +58,7 @@ def weighed(documents: DataFrame, ratios: np.ndarray, column: str = "log_ratio")
     schema = StructType([f for f in documents.schema if f.name != column] + [StructField(column, DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             total, n = np.zeros(len(batch)), np.zeros(len(batch))
             for cells, bounds in _grams(batch["text"]):
                 sums = np.concatenate([[0.0], np.cumsum(ratios[cells])])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqintake.llm.frames import table
-from seqintake.llm.words import word_hashes
+from seqintake.llm.words import portions, word_hashes
 
 ROW_BITS = 19
 WIDTH = 8
@@ -208,7 +208,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Network:
 def scored(documents: DataFrame, network: Network) -> DataFrame:
     """``doc_id, score`` for every row: 0 to 1, higher for likelier toxic texts, null and empty ones included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(network.scores(batch["text"]))})
     texts = documents.select("doc_id", "text")
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double")

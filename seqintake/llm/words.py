@@ -50,6 +50,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about ``size`` bytes, to bound what a task holds beside its input."""
+    for batch in batches:
+        rows = max(1, int(len(batch) * size / max(1, batch.nbytes)))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and row offsets of a string column; nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -128,7 +136,7 @@ def summed(frame: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], cell
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             total += count(batch)
         if total.any():
             yield out({i // part: total[i:i + part] for i in range(0, cells, part)})
