@@ -95,15 +95,23 @@ def _rare(frequent: pa.Array):
     return run
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers from -1 up with their low bytes first, then the next ones, which compresses better."""
+    return (numbers + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel() - 1
+
+
 def _word_numbers(frequent: pa.Array):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=3).compress
+        compress = zstandard.ZstdCompressor(level=6).compress
         for batch in portions(batches):
             _, offsets, known = _numbered(batch["tokens"], frequent)
-            known = known.astype("<i4")
             columns = {name: batch[name] for name in ("doc_id", "key", "text_key")}
             yield pa.RecordBatch.from_pydict(columns | {"numbers": pa.array(
-                [compress(known[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
+                [compress(_planes(known[a:b])) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
     return run
 
 
@@ -126,9 +134,9 @@ def _assemble(ids: np.ndarray, offsets: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
         for batch in portions(batches):
-            known = [np.frombuffer(decompress(numbers), "<i4") for numbers in batch["numbers"].to_pylist()]
+            known = [_from_planes(decompress(numbers)) for numbers in batch["numbers"].to_pylist()]
             rows = np.concatenate([[0], np.cumsum([len(k) for k in known])])
-            word = np.concatenate([*known, np.empty(0, "<i4")]).astype(np.int64)
+            word = np.concatenate([*known, np.empty(0, np.int32)]).astype(np.int64)
             unknown = np.flatnonzero(word < 0)
             own = batch["rare"].flatten().field("ids").to_pylist()  # by row and place, as the unknown words are
             if len(own) != len(unknown):
