@@ -91,7 +91,7 @@ class Network:
                    np.zeros(n, np.float32), rng.normal(0, 0.5, n).astype(np.float32))
 
     def logits(self, hashes: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Scores before the logistic function; a text without words gets what no response gives."""
+        """Scores before the logistic function."""
         _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         parts = self.rows[rows[first]].mean(axis=1) @ self.filters if len(first) else np.zeros((0, self.filters.shape[1]), np.float32)
         best = np.full((len(bounds) - 1, len(self.bias)), 0, np.float32)
@@ -114,7 +114,7 @@ class Network:
     def scores(self, texts: pa.Array) -> np.ndarray:
         hashes, rows, bounds = _words(texts)
         shifted = self.logits(hashes, rows, bounds) - self.thresholds[_languages(hashes, bounds)]
-        return 1 / (1 + np.exp(-np.clip(shifted.astype(np.float64), -30, 30)))
+        return np.where(np.diff(bounds) > 0, 1 / (1 + np.exp(-np.clip(shifted.astype(np.float64), -30, 30))), 0.0)
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
@@ -206,7 +206,10 @@ def fit(documents: DataFrame, labels: DataFrame) -> Network:
 
 
 def scored(documents: DataFrame, network: Network) -> DataFrame:
-    """``doc_id, score`` for every row: 0 to 1, higher for likelier toxic texts, null and empty ones included."""
+    """``doc_id, score`` for every row: 0 to 1, higher for likelier toxic texts.
+
+    Null texts and texts without words score 0.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(network.scores(batch["text"]))})
