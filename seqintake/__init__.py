@@ -8,7 +8,7 @@ samples. Every operator takes and returns DataFrames and works on any number
 of sheets at once.
 """
 
-__all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
+__all__ = ["functions", "operators", "sources", "sinks", "plans"]
 
 
 def _ship_by_value() -> None:

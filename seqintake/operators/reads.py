@@ -115,23 +115,24 @@ def alignments_to_single_reads(alignments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- target filter
 
 def target_sequence(genomes: DataFrame, path: str = TARGET_PATH) -> DataFrame:
-    return genomes.filter((F.col("path") == path) & (F.col("record_idx") == 0)).select("seq")
+    """All records of the target file, one row each."""
+    return genomes.filter(F.col("path") == path).select("seq")
 
 
 def target_kmer_array(genomes: DataFrame, path: str = TARGET_PATH) -> np.ndarray:
     """The target's sorted k-mer codes, checked against ``MAX_TARGET_BASES`` first.
 
     The length is measured by a Spark aggregate; only a target within the
-    bound is fetched (one record of at most a few megabases).
+    bound is fetched (a few megabases in all its records).
     """
     target = target_sequence(genomes, path)
-    stats = target.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("seq")).alias("bases")).first()
-    if stats["n"] != 1:
-        raise ValueError(f"expected one target record at {path}, found {stats['n']}")
+    stats = target.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("seq")).alias("bases")).first()
+    if not stats["bases"]:
+        raise ValueError(f"no target sequence at {path}")
     if stats["bases"] > MAX_TARGET_BASES:
         raise ValueError(f"target of {stats['bases']} bases exceeds the broadcast bound of "
                          f"{MAX_TARGET_BASES} bases")
-    return KM.target_kmers(target.first()["seq"])
+    return np.unique(np.concatenate([KM.target_kmers(r["seq"]) for r in target.collect()]))
 
 
 def _target_windows(batches):
@@ -186,8 +187,10 @@ def passes(covered: Column, length: Column) -> Column:
 
 def target_fits(genomes: DataFrame, path: str = TARGET_PATH) -> bool:
     """Whether the target is within the broadcast bound (measured by a Spark aggregate)."""
-    bases = target_sequence(genomes, path).agg(F.max(F.length("seq"))).first()[0]
-    return bases is not None and bases <= MAX_TARGET_BASES
+    bases = target_sequence(genomes, path).agg(F.sum(F.length("seq"))).first()[0]
+    if not bases:
+        raise ValueError(f"no target sequence at {path}")
+    return bases <= MAX_TARGET_BASES
 
 
 def score_reads(reads: DataFrame, genomes: DataFrame, kmers: np.ndarray | None = None) -> DataFrame:

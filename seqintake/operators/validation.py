@@ -31,7 +31,7 @@ from seqintake.operators.rules import (
     evaluate_row_rules,
     evaluate_sheet_rules,
 )
-from seqintake.session import materialize, small_side
+from seqintake.session import materialize
 from seqintake.sources.lookups import allowed_tag_lists
 
 MIN_FILE_BYTES = 100
@@ -60,7 +60,7 @@ def annotate_lookups(rows: DataFrame, inp: Inputs) -> DataFrame:
     """
     if inp.countries is not None:
         c = inp.countries.select(F.col("alpha_3").alias("country"), F.col("alpha_2").alias("_country_a2"))
-        rows = rows.join(small_side(c), "country", "left")
+        rows = rows.join(c, "country", "left")
     else:
         rows = rows.withColumn("_country_a2", F.lit(None).cast("string"))
     if inp.subdivisions is not None:
@@ -68,14 +68,14 @@ def annotate_lookups(rows: DataFrame, inp: Inputs) -> DataFrame:
             "_region_known", F.lit(True))
         pairs = inp.subdivisions.select(F.col("name").alias("region"), F.col("alpha_2").alias("_country_a2")) \
             .distinct().withColumn("_region_in_country", F.lit(True))
-        rows = rows.join(small_side(names), "region", "left")
-        rows = rows.join(small_side(pairs), ["region", "_country_a2"], "left")
+        rows = rows.join(names, "region", "left")
+        rows = rows.join(pairs, ["region", "_country_a2"], "left")
     else:
         rows = rows.withColumns({"_region_known": F.lit(None).cast("boolean"),
                                  "_region_in_country": F.lit(None).cast("boolean")})
     if inp.permitted_tags is not None:
         lists = allowed_tag_lists(inp.permitted_tags).withColumnRenamed("allowed", "_allowed")
-        rows = rows.join(small_side(lists), "organisation", "left")
+        rows = rows.join(lists, "organisation", "left")
     else:
         rows = rows.withColumn("_allowed", F.lit(None).cast("array<string>"))
     return rows

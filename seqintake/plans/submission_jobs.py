@@ -62,7 +62,11 @@ def prepare(spark: SparkSession, tables_dir: str, clean: bool = False) -> Prepar
         kept = RD.renumber_reads(offered, templates)
         cleaned = offered.join(kept, ["sheet_id", "sample_name", "read_idx", "mate"]) \
             .withColumn("name", F.col("new_name")).join(names, ["sheet_id", "sample_name"])
-        p.files = write_fastq(cleaned, join(p.root, "cleaned"), S.cleaned_file_name())
+        mate = F.when(F.col("file_type") == "reads_1", 1).when(F.col("file_type") == "reads_2", 2).otherwise(0)
+        submitted = prepared_rows(t.sheets, t.sheet_rows).join(rows.select("sheet_id").distinct(), "sheet_id", "left_semi")
+        expected = D.expected_files(submitted).withColumn("mate", mate).join(names, ["sheet_id", "sample_name"]) \
+            .withColumn("file_name", S.cleaned_file_name())
+        p.files = write_fastq(cleaned, join(p.root, "cleaned"), S.cleaned_file_name(), expected=expected)
     return p
 
 
@@ -115,7 +119,8 @@ def submit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = S.build_submission(rows, p.batches, p.uploads, p.runs, records)
     expected = D.expected_files(prepared_rows(p.tables.sheets, p.tables.sheet_rows).join(
         rows.select("sheet_id").distinct(), "sheet_id", "left_semi"))
-    done = report.filter("ok").select("sheet_id", "sample_name", "file_type")
+    done = report.filter("ok").select("sheet_id", "sample_name", "file_type").unionByName(
+        D.delivered(p.tables.transfer_log).select("sheet_id", "sample_name", "file_type")).distinct()
     complete = expected.join(done.withColumn("_ok", F.lit(True)), ["sheet_id", "sample_name", "file_type"], "left") \
         .groupBy("sheet_id").agg(F.bool_and(F.col("_ok").isNotNull()).alias("complete"))
     commits = docs.join(complete.filter("complete"), "sheet_id").select(F.col("file_name").alias("anon_batch"),
@@ -147,9 +152,13 @@ def commit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver the cleaned files of valid samples under their batch, at most three passes."""
+    """Deliver the cleaned files of valid samples under their batch, at most three passes.
+
+    Sheets that failed cleaning are not published.
+    """
     p = prepare(spark, tables_dir, clean=True)
-    files = p.files.join(p.batches, "sheet_id").select(
+    clean = p.outcome.filter(~F.col("sheet_failed")).select("sheet_id").distinct()
+    files = p.files.join(clean, "sheet_id", "left_semi").join(p.batches, "sheet_id").select(
         "sheet_id", "sample_name",
         F.when(F.col("mate") == 1, "reads_1").when(F.col("mate") == 2, "reads_2").otherwise("reads")
         .alias("file_type"),

@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder and size-checked broadcasts."""
+"""Session helpers: the shared working folder and stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -43,26 +43,17 @@ def local_path(path: str) -> str:
     return path
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Mark a lookup table for a broadcast join without forcing one.
-
-    Spark broadcasts a join side only when its estimated size is below
-    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
-    the real size at run time; a larger table falls back to a shuffle join.
-    This keeps the size check inside the planner instead of running a
-    counting job per lookup.
-    """
-    return df
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared folder and read it back.
 
     Used where one intermediate result feeds many branches of a plan: the
     branches then scan a table instead of re-expanding the whole lineage, and
-    a lost executor costs a re-read rather than a recomputation.
+    a lost executor costs a re-read rather than a recomputation. The table is
+    deleted when the session's process ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -29,6 +29,7 @@ from seqintake.sinks.files import COPY_BLOCK, join, resolve
 KEY = ["sheet_id", "sample_name", "mate"]
 CHUNK_READS = 50_000
 GZIP_LEVEL = 6
+NO_RECORDS = gzip.compress(b"", mtime=0)
 
 PART_SCHEMA = ("sheet_id string, sample_name string, mate int, file_name string, chunk long, "
                "part string, n_records long")
@@ -103,6 +104,11 @@ def _assembler(out_root: str):
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                 md5, sha, n = hashlib.md5(), hashlib.sha256(), 0
                 with fs.open_output_stream(tmp, compression=None) as out:
+                    if not len(r.parts):
+                        out.write(NO_RECORDS)
+                        md5.update(NO_RECORDS)
+                        sha.update(NO_RECORDS)
+                        n = len(NO_RECORDS)
                     for part in r.parts:
                         with fs.open_input_stream(part["part"], compression=None) as src:
                             while True:
@@ -122,13 +128,15 @@ def _assembler(out_root: str):
     return assemble
 
 
-def write_fastq(reads: DataFrame, out_root: str, file_name=None, chunk_reads: int = CHUNK_READS) -> DataFrame:
+def write_fastq(reads: DataFrame, out_root: str, file_name=None, chunk_reads: int = CHUNK_READS,
+                expected: DataFrame | None = None) -> DataFrame:
     """Write one gzip FASTQ per (sheet_id, sample_name, mate) below ``out_root``.
 
     ``reads`` holds ``sheet_id, sample_name, mate, read_idx, name, seq,
     qual``; ``file_name`` is an optional column expression naming each file
     relative to ``out_root`` (default: a digest of the key). Records follow
-    ``read_idx`` order. Returns the written files with record counts, sizes
+    ``read_idx`` order. ``expected`` lists ``sheet_id, sample_name, mate,
+    file_name`` of files to write even if they get no records. Returns the written files with record counts, sizes
     and MD5/SHA-256 digests. The write runs when this function is called; the
     result is a small table of files.
     """
@@ -142,6 +150,10 @@ def write_fastq(reads: DataFrame, out_root: str, file_name=None, chunk_reads: in
     parts = ordered.mapInPandas(_part_writer(parts_root), PART_SCHEMA)
     per_file = parts.groupBy(*KEY, "file_name").agg(
         F.array_sort(F.collect_list(F.struct("chunk", "part", "n_records"))).alias("parts"))
+    if expected is not None:
+        missing = expected.join(per_file, KEY, "left_anti").select(*KEY, "file_name")
+        none = F.array().cast(per_file.schema["parts"].dataType)
+        per_file = per_file.unionByName(missing.withColumn("parts", none))
     written = per_file.repartition(n, "file_name").mapInPandas(_assembler(out_root), FILE_SCHEMA)
     path = join(out_root, "_files", uuid.uuid4().hex)
     written.write.parquet(path)

@@ -53,12 +53,14 @@ def read_mapping_store(spark: SparkSession, store: str) -> DataFrame | None:
     from seqintake.sinks.files import exists
     if not exists(store):
         return None
-    return spark.read.parquet(store).select(*MAPPING_COLUMNS)
+    text = StructType([StructField(c, StringType()) for c in MAPPING_COLUMNS])  # a batch named 007 stays so
+    return spark.read.schema(text).parquet(store).select(*MAPPING_COLUMNS)
 
 
 def write_ledger(ledger: DataFrame, target: str) -> None:
-    """Write the download ledger as CSV with a header; fail if ``target`` exists."""
-    ledger.coalesce(1).write.mode("errorifexists").option("header", True).csv(target)
+    """Write the download ledger as CSV files with a header, values unchanged; fail if ``target`` exists."""
+    ledger.write.mode("errorifexists").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(target)
 
 
 def read_ledger(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

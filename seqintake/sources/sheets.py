@@ -15,24 +15,27 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seqintake.functions.cells import CELL_COLUMNS, cell
 
-MAX_COLUMNS = 256
 MAPPING_COLUMNS = ["local_batch", "local_run_number", "local_sample_name", "batch", "run_number", "sample_name"]
 
 
 def _plain(path):
-    return F.regexp_replace(path, "^file:(//)?", "")
+    """A path that does not depend on how its URI is spelled."""
+    return F.regexp_replace(F.regexp_replace(path, "^file:(//)?", ""), "(?<!:)/{2,}", "/")
 
 
-def read_csv_cells(spark: SparkSession, files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def read_csv_cells(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Rows of headered CSV files: ``key, row_idx, header ARRAY<STRING>, cells ARRAY<STRING>``.
 
     ``files`` lists ``key`` (the identity reported) and ``uri``. Files are
     not split (``multiLine``), so each file's rows sit in one task in file
     order and ``row_idx`` (0-based, blank lines skipped) is the row's offset
     from the file's header row. A UTF-8 byte-order mark before the header is
-    dropped. At most ``max_columns`` cells per line are kept.
+    dropped. Lines may have any number of cells.
     """
     uris = [r["uri"] for r in files.select("uri").distinct().collect()]
+    # A line has at most one cell more than it has commas.
+    commas = F.length("value") - F.length(F.translate("value", ",", ""))
+    max_columns = (spark.read.text(uris).agg(F.max(commas)).first()[0] or 0) + 1 if uris else 1
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
     raw = spark.read.schema(schema).options(header=False, multiLine=True, escape='"', mode="PERMISSIVE",
                                             encoding="UTF-8").csv(uris)
@@ -61,20 +64,19 @@ def cell_of(column: str):
     return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
 
 
-def read_sheets(spark: SparkSession, files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def read_sheets(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Sample sheets as rows of the 17 known cells: ``sheet_id, row_idx, <cells>``.
 
     ``files`` lists ``sheet_id`` and ``uri``. A cell is null when empty,
     absent from the sheet's header, or a default null token; other text is
     kept byte for byte.
     """
-    rows = read_csv_cells(spark, files.select(F.col("sheet_id").alias("key"), "uri"), max_columns)
+    rows = read_csv_cells(spark, files.select(F.col("sheet_id").alias("key"), "uri"))
     return rows.select(F.col("key").alias("sheet_id"), "row_idx",
                        *[cell(cell_of(c)).alias(c) for c in CELL_COLUMNS])
 
 
-def read_mapping(spark: SparkSession, files: DataFrame, prefix: str = "anon_",
-                 max_columns: int = MAX_COLUMNS) -> DataFrame:
+def read_mapping(spark: SparkSession, files: DataFrame, prefix: str = "anon_") -> DataFrame:
     """Mapping files in one wide shape: ``mapping_file, line_no, <six columns>, shape``.
 
     A file is *wide* when its header holds exactly the six known columns in
@@ -85,7 +87,7 @@ def read_mapping(spark: SparkSession, files: DataFrame, prefix: str = "anon_",
     names = MAPPING_COLUMNS[:3] + [prefix + c for c in MAPPING_COLUMNS[3:]]
     out = ["local_batch", "local_run_number", "local_sample_name", "anon_batch", "anon_run_number",
            "anon_sample_name"]
-    rows = read_csv_cells(spark, files.select(F.col("mapping_file").alias("key"), "uri"), max_columns)
+    rows = read_csv_cells(spark, files.select(F.col("mapping_file").alias("key"), "uri"))
     wide = (F.size("header") == len(names)) & (F.size(F.array_distinct("header")) == len(names)) \
         & (F.size(F.array_except("header", F.array(*[F.lit(n) for n in names]))) == 0)
     narrow = (F.size("header") == 1) & (F.get(F.col("header"), 0) == names[-1])

@@ -74,3 +74,24 @@ def test_publish_skips_delivered_and_reports_missing(spark):
     done = spark.createDataFrame([("s", "c", "reads")], "sheet_id string, sample_name string, file_type string")
     report = {r["sample_name"]: r["ok"] for r in D.publish_files(files, run_dir(spark, "t-pub"), done).collect()}
     assert report == {"a": True, "b": False}
+
+
+def test_stores_keep_values_as_text(spark, tmp_path):
+    from seqintake.sinks import stores
+    kind = ", ".join(f"{c} string" for c in stores.MAPPING_COLUMNS)
+    rows = spark.createDataFrame([("b", "1", "s", "007", "1", "p")], kind)
+    assert stores.append_mapping(rows.limit(0), f"{tmp_path}/store").count() == 0
+    assert [r.anon_batch for r in stores.append_mapping(rows, f"{tmp_path}/store").collect()] == ["007"]
+    stores.write_ledger(spark.createDataFrame([(" a ",)], "name string"), f"{tmp_path}/ledger")
+    assert [r.name for r in stores.read_ledger(spark, f"{tmp_path}/ledger", ["name"]).collect()] == [" a "]
+
+
+def test_a_sample_without_reads_gets_a_file_without_records(spark, tmp_path):
+    from seqintake.sinks.fastq import write_fastq
+    reads = spark.createDataFrame([("u", "a", 0, 0, "r", "ACGT", "IIII")],
+                                  "sheet_id string, sample_name string, mate int, read_idx long, name string, seq string, qual string")
+    expected = spark.createDataFrame([("u", "a", 0, "a.gz"), ("u", "b", 0, "b.gz")],
+                                     "sheet_id string, sample_name string, mate int, file_name string")
+    from pyspark.sql import functions as F
+    found = write_fastq(reads, f"{tmp_path}/out", F.concat("sample_name", F.lit(".gz")), expected=expected).collect()
+    assert {r.sample_name: r.n_records for r in found} == {"a": 1, "b": 0} and all(len(r.md5) == 32 for r in found)

@@ -106,3 +106,15 @@ def test_join_scorer_equals_broadcast_scorer(spark):
     by_join = {r["read_idx"]: r["covered"] for r in RD.score_reads_by_join(reads, genomes).collect()}
     by_table = {r["read_idx"]: r["covered"] for r in RD.score_reads(reads, genomes).collect()}
     assert by_join == by_table
+
+
+def test_a_missing_target_is_an_error_and_all_its_records_count(spark):
+    import pytest
+    from seqintake.operators import reads as RD
+    kind = "path string, record_idx long, header string, seq string"
+    with pytest.raises(ValueError, match="no target"):
+        RD.score_reads(spark.createDataFrame([], "seq string"), spark.createDataFrame([], kind))
+    parts = ["ACGTTGCAACGGATCCTTAGACCA" * 3, "GGCATTACCGATAGGCTTAACGTC" * 3]
+    target = spark.createDataFrame([(RD.TARGET_PATH, i, "t", s) for i, s in enumerate(parts)], kind)
+    scored = RD.score_reads(spark.createDataFrame([(s,) for s in parts], "seq string"), target)
+    assert all(r.passed for r in scored.collect())

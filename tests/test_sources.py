@@ -35,3 +35,10 @@ def test_stat_sees_empty_and_hidden_files(spark):
                                   "path string, uri string")
     got = {r["path"]: (r["exists"], r["length"]) for r in stat_files(paths).collect()}
     assert got == {"empty.fastq.gz": (True, 0), "_hidden.bam": (True, 150), "gone.bam": (False, None)}
+
+
+def test_a_wide_sheet_keeps_its_last_cell_whatever_its_uri_looks_like(spark, tmp_path):
+    from seqintake.sources.sheets import read_sheets
+    (tmp_path / "wide.csv").write_text(",".join([*(f"c{i}" for i in range(299)), "sample_name"]) + "\n" + "x," * 299 + "last\n")
+    files = spark.createDataFrame([("u", f"file://{tmp_path}//wide.csv")], "sheet_id string, uri string")
+    assert [r.sample_name for r in read_sheets(spark, files).collect()] == ["last"]

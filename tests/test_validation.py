@@ -23,26 +23,16 @@ def errors_of(validated, sheet):
             validated.filter(F.col("sheet_id") == sheet).orderBy("position").collect()]
 
 
-def test_field_errors_are_reported_column_by_column(spark):
+def test_each_column_reports_its_rows_in_order_before_the_next_column(spark):
     sid = "org/u1/upload.csv"
-    rows = [
-        (sid, 0, paired_row("s1", collection_date=None, tags=None, host=None)),
-        (sid, 1, paired_row("s2", batch=None, tags="NA", specimen_organism=None, instrument_platform=None)),
-        (sid, 2, paired_row("s3", country=None, primer_scheme=None)),
-    ]
-    v = V.validate_sheets(inputs(spark, [(sid, HEADER_PAIRED, "org")], rows, ["s1", "s2", "s3"]), AS_OF)
+    faults = [{"host": None}, {"country": None, "batch": None}, {"collection_date": "2027-03-01"}, {"host": None, "batch": None}]
+    rows = [(sid, i, paired_row(f"swab{i}", **fault)) for i, fault in enumerate(faults)]
+    v = V.validate_sheets(inputs(spark, [(sid, HEADER_PAIRED, "org")], rows, [f"swab{i}" for i in range(4)]), AS_OF)
     assert errors_of(v, sid) == [
-        ("s2", "batch cannot be empty"),
-        ("s1", "collection_date cannot be empty"),
-        (None, "collection_date must be in form YYYY-MM-DD and cannot include the time"),
-        ("s3", "country cannot be empty"),
-        ("s1", "tags cannot be empty"),
-        ("s2", "tags cannot be empty"),
-        ("s1", "host cannot be empty"),
-        ("s2", "specimen_organism cannot be empty"),
-        ("s3", "primer_scheme cannot be empty"),
-        ("s2", "instrument_platform cannot be empty"),
-        (None, "instrument_platform must be unique"),
+        ("swab1", "batch cannot be empty"), ("swab3", "batch cannot be empty"),
+        ("swab2", "collection_date cannot be in the future"),
+        ("swab1", "country cannot be empty"),
+        ("swab0", "host cannot be empty"), ("swab3", "host cannot be empty"),
     ]
 
 
