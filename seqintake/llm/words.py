@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 21
@@ -121,6 +122,15 @@ def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     return out[keep], kept[np.minimum(bounds, length)]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Compressed integers: all lowest bytes first, as the higher ones are mostly zero."""
+    return zstandard.compress(counts.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+
+
 def summed(frame: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], cells: int, part: int = 1 << 14) -> np.ndarray:
     """The sum of ``count(batch)``, an array of ``cells`` integers, over all rows of ``frame``.
 
@@ -132,7 +142,7 @@ def summed(frame: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], cell
 
     def out(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"part": pa.array(list(totals), pa.int32()),
-                                           "counts": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
+                                           "counts": pa.array([_packed(t) for t in totals.values()], pa.binary())})
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
@@ -145,11 +155,11 @@ def summed(frame: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], cell
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                totals[i] = totals.get(i, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                totals[i] = totals.get(i, 0) + _unpacked(counts.as_buffer())
         if totals:
             yield out(totals)
 
     sums = np.zeros(cells, np.int64)
     for row in frame.mapInArrow(local, schema).repartition("part").mapInArrow(merge, schema).collect():
-        sums[row.part * part:(row.part + 1) * part] = np.frombuffer(row.counts, np.int64)
+        sums[row.part * part:(row.part + 1) * part] = _unpacked(row.counts)
     return sums
