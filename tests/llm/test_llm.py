@@ -44,7 +44,8 @@ def test_cross_polytope_finds_nearly_all_neighbours(vectors):
     assert hits >= 0.9 * 5 * len(known)
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 90])
+def test_near_copies_match_brute_force(spark, percent):
     draw = random.Random(2)
     texts = []
     for _ in range(12):
@@ -52,6 +53,7 @@ def test_near_copies_match_brute_force(spark):
         for _ in range(draw.choice([1, 3, 6])):
             texts.append(" ".join(words))
             words[draw.randrange(len(words))] = "new"
+            words += words[:draw.randrange(6)]  # so that similar texts differ in length
     texts += [None, "", " \t", "one", "ONE", "a b", "a b"]
     sets = []
     for text in texts:
@@ -60,9 +62,9 @@ def test_near_copies_match_brute_force(spark):
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 10 * len(a & b) >= 8 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
-    found = jaccard_join.near_copies(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 3, 80).collect()
+    found = jaccard_join.near_copies(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 3, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
