@@ -57,6 +57,7 @@ def portions(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator
         rows = max(1, int(len(batch) * size / max(1, batch.nbytes)))
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()  # else workers keep what their largest batch took
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
