@@ -95,3 +95,14 @@ def test_a_sample_without_reads_gets_a_file_without_records(spark, tmp_path):
     from pyspark.sql import functions as F
     found = write_fastq(reads, f"{tmp_path}/out", F.concat("sample_name", F.lit(".gz")), expected=expected).collect()
     assert {r.sample_name: r.n_records for r in found} == {"a": 1, "b": 0} and all(len(r.md5) == 32 for r in found)
+
+
+def test_samples_of_one_local_name_keep_their_own_genomes(spark, tmp_path):
+    import gzip
+    from seqintake.plans.results_jobs import write_genomes
+    genomes = spark.createDataFrame(
+        [("u1", "s1.fasta.gz", "s1", 0, "u1", "ACGT"), ("u2", "s1.fasta.gz", "s1", 0, "u2", "TTTT")],
+        "anon_sample_name string, target_name string, local_name string, record_idx int, header string, seq string")
+    assert write_genomes(genomes, str(tmp_path)).count() == 2
+    found = {u: gzip.decompress((tmp_path / u / "s1.fasta.gz").read_bytes()).decode() for u in ("u1", "u2")}
+    assert found == {"u1": ">s1|u1\nACGT\n", "u2": ">s1|u2\nTTTT\n"}
