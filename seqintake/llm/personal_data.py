@@ -36,7 +36,7 @@ BASE = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "length(regexp_replace(found, '[^0-9]', '')) BETWEEN 9 AND 15"),
 }
 KEYS = "password passwd passphrase pwd secret token api_key apikey api-key access_key private_key".split()
-LOOSE = (rf"(?i)\b(?:{'|'.join(KEYS)})[\x20]?[=:][\x20]?[^\s,;]{{6,64}}+"
+LOOSE = (rf"(?i)\b(?:{'|'.join(KEYS)})[\x20]?[=:][\x20]?[^\s,;]{{6,}}+"
          r"|(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
          r"|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
          r"|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+[\x20]?[\[(]at[\])][\x20]?[A-Za-z0-9-]++(?:(?:\.|[\x20]?[\[(]dot[\])][\x20]?)[A-Za-z0-9-]++)++")
@@ -49,7 +49,7 @@ CUES = ("mail call phone tel telephone fax mobile contact reach card visa credit
 CUE_REACH = 40
 
 LABELERS = {
-    "shape": """CASE kind WHEN 'secret' THEN found RLIKE '[=:] ?(?=[^ ]*[0-9])(?=[^ ]*[A-Za-z])[^ ]{8,}$'
+    "shape": """CASE kind WHEN 'secret' THEN found RLIKE '^[^=:]*[=:] ?(?=[^ ]*[0-9])(?=[^ ]*[A-Za-z])[^ ]{8,}$'
         WHEN 'identity' THEN NOT found RLIKE '^(000|666|9)|-00-|-0000$'
         WHEN 'local_phone' THEN found RLIKE '^[(]?[2-9]' ELSE true END""",
     "gazetteer": f"""CASE WHEN kind IN ('email', 'spelled_email')
@@ -58,7 +58,7 @@ LABELERS = {
         WHEN kind = 'card' THEN found RLIKE '^(4|5[1-5]|2[2-7]|3[47]|6)' ELSE NOT found RLIKE '^0' END""",
     "context": rf"before RLIKE '(?i)\\b({'|'.join(CUES)})\\b[^.!?]*$'",
     "alone": "NOT before RLIKE '[A-Za-z0-9_]$'",
-    "varied": "length(regexp_replace(found, '[^0-9A-Za-z]', '')) > 2 * length(regexp_extract(found, '(.)\\\\1*$', 0))",
+    "varied": "length(regexp_replace(found, '[^0-9A-Za-z]', '')) > 2 * (length(found) - length(trim(TRAILING right(found, 1) FROM found)))",
 }
 
 
@@ -91,10 +91,11 @@ def _located(pattern: str, kind: str, valid: str) -> str:
 def candidates(documents: DataFrame) -> DataFrame:
     """Adds ``base`` and ``loose``, arrays of spans; both are empty for null texts.
 
-    Loose candidates that overlap a base span are left out.
+    Loose candidates that overlap a base span are left out, but for secrets: a
+    base span inside a secret covers only part of it.
     """
     base = ", ".join(_located(pattern, f"'{kind}'", valid) for kind, (pattern, valid) in BASE.items())
-    clear = "filter(loose, c -> NOT exists(base, b -> b.start < c.end AND c.start < b.end))"
+    clear = "filter(loose, c -> c.kind = 'secret' OR NOT exists(base, b -> b.start < c.end AND c.start < b.end))"
     return (documents.withColumn("body", F.coalesce("text", F.lit("")))
             .withColumn("base", F.expr(f"concat({base})"))
             .withColumn("loose", F.expr(_located(LOOSE, LOOSE_KIND, "true")))

@@ -111,6 +111,18 @@ def test_personal_data_is_located_and_blanked(spark):
     assert clean[1].kind == "kept" and clean[2].text is None and clean[3].text == "1" * 30000
 
 
+def test_long_secrets_are_blanked_whole(spark):
+    # The keys and the address in them are made up for the test.
+    long = "k3Y-" * 150
+    rows = [(1, f"login token={long} end"), (2, f"login password={long}a.b@mail.example.org/{long} end"), (3, "login token=" + "a" * 200000 + "= end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.candidates(docs)
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.loose] for r in found.collect()} == {
+        i: [("secret", 6, len(text) - 4)] for i, text in rows}
+    clean = {r.doc_id: r.text for r in personal_data.redacted(docs, personal_data.fit(found)).collect()}
+    assert clean[1] == clean[2] == "login [SECRET] end"
+
+
 def test_longest_rule_wins_and_distrust_flows_against_links(spark):
     rows = [(1, "HTTP://Sub.Good.org/x?q", ""), (2, "http://bad.org/ads/1", ""), (3, None, None), (4, "no url", None),
             (5, "http://fan.net/", '<a href="http://bad.org/ads/1">'), (6, "http://calm.net/", "")]
