@@ -9,6 +9,9 @@ there are compared exactly on the original components.
 Buckets have no cap. A bucket is split into blocks of a bounded number of
 vectors, each block returns its nearest ``k`` to every query that probes it,
 and the queries go to all blocks of a bucket.
+
+A query that finds fewer than ``k`` vectors this way is compared with all
+vectors, again in blocks, so a short list means that there are no more.
 """
 
 from __future__ import annotations
@@ -103,6 +106,27 @@ def _compare(width: int, k: int):
     return meet
 
 
+def _compare_all(vectors: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
+    """``query_id, vec_id, score``: at least the ``k`` nearest of all vectors to each query.
+
+    Both sides are cut into blocks, and every block of one meets every block of the other.
+    """
+    counts = [max(1, -(-side.count() // BLOCK_ROWS)) for side in (vectors, queries)]
+    own = [f"int(pmod(xxhash64(vec_id), {n}))" for n in counts]
+    every = [f"explode(sequence(0, {n - 1}))" for n in counts]
+    index = vectors.select(F.expr(own[0]).alias("block"), F.expr(every[1]).alias("part"), "vec_id", "embedding")
+    asked = queries.select(F.expr(every[0]).alias("block"), F.expr(own[1]).alias("part"), "vec_id", "embedding")
+    return (index.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
+            .applyInPandas(_compare(width, k), "query_id long, vec_id long, score double"))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query.
 
@@ -125,10 +149,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
              .select(F.col("bucket"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), "vec_id", "embedding"))
     found = (index.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block"))
              .applyInPandas(_compare(width, k), "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    found = checkpointed(_ranked(found, k))
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = checkpointed(queries.join(full, "vec_id", "left_anti"))
+    if short.isEmpty():
+        return found
+    whole = _ranked(_compare_all(vectors, short, width, k), k)
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(whole)
 
 
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,18 @@ def test_cross_polytope_finds_nearly_all_neighbours(vectors):
     assert hits >= 0.9 * 5 * len(known)
 
 
+def test_short_lists_hold_all_other_vectors(spark, monkeypatch):
+    monkeypatch.setattr(cross_polytope, "BLOCK_ROWS", 2)
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=64)]) for i in range(5)]
+    used = cross_polytope.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    for k in (3, 10):
+        found = cross_polytope.nearest(used, used, k, tables=1, probes=1).collect()
+        for query, q in rows:
+            nearest = sorted((float(np.linalg.norm(np.subtract(v, q))), i) for i, v in rows if i != query)[:k]
+            assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == [i for _, i in nearest]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_near_copies_match_brute_force(spark, percent):
     draw = random.Random(2)
