@@ -80,6 +80,18 @@ def test_near_copies_match_brute_force(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_only_near_copies_go_where_texts_share_an_id(spark):
+    import corpus_pipeline
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one, "s"), (1, two, "s"), (2, one + " more", "s"), (2, three, "s"), (3, two, "s"), (4, three, "t"), (4, three, "s"),
+            (5, "word", "s"), (5, "word", "r"), (None, one, "s"), (None, one, "s"), (6, None, "s"), (7, None, "s")]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (1, one, "s"), (1, two, "s"), (2, three, "s"), (5, "word", "r"), (None, one, "s"), (None, one, "s"), (6, None, "s"), (7, None, "s")]))
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame([(3, one, "s"), (2, one + " more", "s"), (4, two, "s")], DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 4]
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     assert {(r.node, r.root) for r in jaccard_join.components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(100, 90)}
