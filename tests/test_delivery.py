@@ -106,3 +106,21 @@ def test_samples_of_one_local_name_keep_their_own_genomes(spark, tmp_path):
     assert write_genomes(genomes, str(tmp_path)).count() == 2
     found = {u: gzip.decompress((tmp_path / u / "s1.fasta.gz").read_bytes()).decode() for u in ("u1", "u2")}
     assert found == {"u1": ">s1|u1\nACGT\n", "u2": ">s1|u2\nTTTT\n"}
+
+
+def test_outputs_of_every_type_are_copied(spark, sf001, tmp_path, monkeypatch):
+    import gzip
+    from seqintake.plans import results_jobs
+    monkeypatch.setattr(results_jobs, "run_dir", lambda *_: str(tmp_path))
+    contents = {r.path: bytes(r.content) for r in spark.read.parquet(f"{sf001}/output_files.parquet").collect()}
+    copied = set()
+    for r in results_jobs.export_results(spark, sf001).filter("ok").collect():
+        ext = "fasta.gz" if r.file_type == "fasta" else r.file_type
+        content = contents.get(f"portal/{r.anon_sample_name}/{r.anon_sample_name}.{ext}")
+        if content is not None:
+            found = (tmp_path / r.anon_sample_name / r.target_name).read_bytes()
+            if r.file_type == "fasta":
+                found, content = (gzip.decompress(b).partition(b"\n")[2] for b in (found, content))
+            assert found == content
+            copied.add(r.file_type)
+    assert copied >= {"bam", "vcf", "json"} and not [*tmp_path.rglob("*.tmp-*")]
