@@ -171,15 +171,16 @@ def accepted(found: DataFrame, weights: Sequence[float]) -> DataFrame:
 def redacted(documents: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``documents`` with each span in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Spans that overlap are replaced together. Texts without spans stay as they are.
+    Spans that overlap are replaced together. Texts without spans stay as they are,
+    and so do all other columns, whatever their names.
     """
     blank = """aggregate(array_sort(transform(concat(base, loose), s -> struct(s.start, s.end, s.kind))),
       named_struct('at', 0, 'clean', ''), (state, s) -> named_struct('at', greatest(state.at, s.end), 'clean', concat(state.clean,
         IF(s.start >= state.at, concat(substring(text, state.at + 1, s.start - state.at), '[', upper(s.kind), ']'), ''))),
       state -> concat(state.clean, substring(text, state.at + 1)))"""
-    marked = accepted(candidates(documents), weights)
+    marked = accepted(candidates(documents.select("text", F.struct(*documents.columns).alias("row"))), weights)
     clean = F.when(F.size("base") + F.size("loose") > 0, F.expr(blank)).otherwise(F.col("text"))
-    return marked.withColumn("text", clean).select(*documents.columns)
+    return marked.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
 
 
 def find_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

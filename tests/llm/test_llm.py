@@ -135,6 +135,13 @@ def test_personal_data_is_located_and_blanked(spark):
     assert clean[1].kind == "kept" and clean[2].text is None and clean[3].text == "1" * 30000
 
 
+def test_blanking_leaves_columns_of_any_name_alone(spark):
+    # The address is made up for the test.
+    docs = spark.createDataFrame([("mine", "a.b@mail.example.org", "x", 7, None)], "base string, text string, loose string, body int, row string")
+    clean = personal_data.redacted(docs, personal_data.fit(personal_data.candidates(docs.select("text"))))
+    assert clean.columns == docs.columns and [tuple(r) for r in clean.collect()] == [("mine", "[EMAIL]", "x", 7, None)]
+
+
 def test_long_secrets_are_blanked_whole(spark):
     # The keys and the address in them are made up for the test.
     long = "k3Y-" * 150
