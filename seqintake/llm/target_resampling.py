@@ -151,7 +151,7 @@ def resampled(documents: DataFrame, target: DataFrame, n: int = 1, buckets: int
     gain = gains(bucket_counts(target, n, buckets), bucket_counts(documents, n, buckets))
     scored = weighed(documents, gain, n).withColumn("score", F.col("weight") + gumbel_noise(seed))
     scored = scored.withColumn("eligible", F.col("score").isNotNull() & (F.col("n_words") >= least_words))
-    ranked = positions(scored, [F.desc("eligible"), F.desc("score"), F.asc("doc_id")])
+    ranked = positions(checkpointed(scored), [F.desc("eligible"), F.desc("score"), F.asc("doc_id")])
     drawn = ranked.filter("eligible").count() * percent // 100
     return ranked.select("doc_id", "n_features", "weight", "score",
                          F.when(F.col("eligible") & (F.col("position") <= drawn), F.col("position")).alias("rank"))
