@@ -43,19 +43,22 @@ class Template:
     other: tuple[str, str, str] = ("[ROLE]", "[TEXT]", "[/ROLE]")
     learnt: str = "assistant"
 
-    @property
+    @functools.cached_property
     def markers(self) -> list[str]:
         return [self.start, *(m for _, *pair in self.roles for m in pair if m), *self.other]
 
-    def _controls(self, between: str) -> re.Pattern:
-        return re.compile("|".join(f"{re.escape(m[0])}{between}(?=\\\\*{re.escape(m[1:])})" for m in self.markers))
+    @functools.cached_property
+    def _controls(self) -> tuple[re.Pattern, re.Pattern]:
+        """Find the start of control strings in plain and in escaped text."""
+        return tuple(re.compile("|".join(f"{re.escape(m[0])}{between}(?=\\\\*{re.escape(m[1:])})" for m in self.markers))
+                     for between in ("", r"\\"))
 
     def escaped(self, text: str) -> str:
         """``text`` with one more backslash after the first character of each control string."""
-        return self._controls("").sub(lambda m: m[0] + "\\", text)
+        return self._controls[0].sub(lambda m: m[0] + "\\", text)
 
     def unescaped(self, text: str) -> str:
-        return self._controls(r"\\").sub(lambda m: m[0][0], text)
+        return self._controls[1].sub(lambda m: m[0][0], text)
 
 
 class Codec:
@@ -200,9 +203,12 @@ def read_back(sequences: DataFrame, ranks: bytes, template: Template = Template(
             for key, ids, learn in zip(batch["conv_id"].to_pylist(), batch["ids"], batch["learn"]):
                 ids, learn = ids.values.to_numpy(), learn.values.to_numpy(zero_copy_only=False)
                 for role, begin, a, b in codec.turns(ids):
-                    masked = ids[begin:b + 1][learn[begin:b + 1]]
-                    out.append((key, role, codec.decode(ids[a:b]), codec.decode(masked) if len(masked) else None,
-                                len(codec.written(ids[begin:b + 1]))))
+                    written = codec.written(ids[a:b])
+                    text = template.unescaped(written)
+                    masked = begin + np.flatnonzero(learn[begin:b + 1])
+                    learnt = None if not len(masked) else text if np.array_equal(masked, np.arange(a, b)) else codec.decode(ids[masked])
+                    around = codec.written(ids[begin:a]) + codec.written(ids[b:b + 1])
+                    out.append((key, role, text, learnt, len(around) + len(written)))
             columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_pydict({"conv_id": pa.array(columns[0], batch["conv_id"].type)} | dict(
                 zip(("role", "text", "learnt"), (pa.array(c, pa.string()) for c in columns[1:4]))) | {"n_chars": pa.array(columns[4], pa.int64())})
