@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqintake.functions.cells import cell
-
 
 def cleaned_file_name(anon: str = "anon_sample_name", mate: str = "mate"):
     """``<pseudonym>.reads_1.fastq.gz``, ``.reads_2.fastq.gz`` or ``.reads.fastq.gz``."""
@@ -49,14 +47,16 @@ def sample_records(rows: DataFrame, names: DataFrame, runs: DataFrame, digests:
 
 
 def build_submission(rows: DataFrame, batches: DataFrame, uploads: DataFrame, runs: DataFrame,
-                     records: DataFrame) -> DataFrame:
+                     records: DataFrame, delivery: DataFrame | None = None) -> DataFrame:
     """One submission per submitted sheet: ``sheet_id, status, file_name, uploaded_on,
     run_numbers, n_samples, document``.
 
     ``document`` is the JSON text ``{"status", "batch": {file_name,
     uploaded_on, run_numbers, samples}}`` with samples in row order and null
     fields kept; an empty run list is written ``[""]`` and a missing run
-    number ``""``.
+    number ``""``, and of ``pe_reads`` and ``se_reads`` only the one in use.
+    ``delivery`` has ``sheet_id`` and fields to add to the batch, such as who
+    uploaded it.
     """
     sheets = rows.select("sheet_id").distinct()
     run_list = runs.groupBy("sheet_id").agg(F.array_sort(F.collect_list("anon_run_number")).alias("run_numbers"))
@@ -67,13 +67,18 @@ def build_submission(rows: DataFrame, batches: DataFrame, uploads: DataFrame, ru
         .join(samples, "sheet_id", "left")
     j = j.withColumn("run_numbers", F.coalesce(F.col("run_numbers"), F.array().cast("array<int>")))
     sample_docs = F.transform("_samples", lambda s: s.dropFields("row_idx"))
+    added = [c for c in delivery.columns if c != "sheet_id"] if delivery is not None else []
+    if delivery is not None:
+        j = j.join(delivery, "sheet_id", "left")
     doc = F.struct(
         F.lit("completed").alias("status"),
         F.struct(F.col("anon_batch").alias("file_name"), F.col("uploaded_on").alias("uploaded_on"),
-                 F.col("run_numbers").alias("run_numbers"), sample_docs.alias("samples")).alias("batch"))
+                 F.col("run_numbers").alias("run_numbers"), sample_docs.alias("samples"), *added).alias("batch"))
     text = F.to_json(doc, {"ignoreNullFields": "false"})
-    text = F.regexp_replace(text, '"run_numbers":\\[\\]', '"run_numbers":[""]')
-    text = F.regexp_replace(text, '"run_number":null', '"run_number":""')
+    # Quotes within values are escaped, so these match fields only.
+    for field, shown in (('"run_numbers":[]', '"run_numbers":[""]'), ('"run_number":null', '"run_number":""'),
+                         ('"pe_reads":null,', ""), (',"se_reads":null', "")):
+        text = F.replace(text, F.lit(field), F.lit(shown))
     return j.select(
         "sheet_id", F.lit("completed").alias("status"), F.col("anon_batch").alias("file_name"), "uploaded_on",
         "run_numbers", F.col("n_samples").cast("int"), text.alias("document"))
@@ -93,30 +98,3 @@ def id_requests(rows: DataFrame, sheets: DataFrame, uploads: DataFrame, digests:
     j = lists.join(sheets.select("sheet_id", "organisation", "uploaded_by"), "sheet_id").join(uploads, "sheet_id")
     return j.select("sheet_id", "organisation", "uploaded_on", "uploaded_by",
                     F.transform("_s", lambda x: x["md5"]).alias("samples"), F.col("n").cast("int").alias("n_samples"))
-
-
-def attach_issued_ids(requests: DataFrame, rows: DataFrame, digests: DataFrame, issued: DataFrame) -> DataFrame:
-    """Issued sample and batch identifiers matched by each sample's first cleaned-file MD5.
-
-    ``issued`` holds ``sheet_id, reply`` where ``reply`` is the service's JSON
-    ``{"batch": {"guid", "samples": [{"hash", "guid"}]}}``. Returns per row
-    ``sheet_id, row_idx, sample_name, md5, issued_batch, issued_sample,
-    shared_digest`` where ``shared_digest`` flags samples whose cleaned content
-    equals another sample's, so one issued identifier would cover both.
-    """
-    schema = "batch struct<guid: string, samples: array<struct<hash: string, guid: string>>>"
-    parsed = issued.select("sheet_id", F.from_json("reply", schema).alias("r"))
-    pairs = parsed.select("sheet_id", F.col("r.batch.guid").alias("issued_batch"),
-                          F.explode_outer("r.batch.samples").alias("s")) \
-        .select("sheet_id", "issued_batch", F.col("s.hash").alias("md5"), F.col("s.guid").alias("issued_sample")) \
-        .dropDuplicates(["sheet_id", "md5"])
-    first = digests.filter(F.col("mate").isin(0, 1)).groupBy("sheet_id", "sample_name") \
-        .agg(F.min("md5").alias("md5"))
-    per_row = rows.select("sheet_id", "row_idx", cell("sample_name").alias("sample_name")) \
-        .join(first, ["sheet_id", "sample_name"], "left")
-    shared = per_row.groupBy("sheet_id", "md5").agg((F.count(F.lit(1)) > 1).alias("shared_digest"))
-    batch = pairs.select("sheet_id", "issued_batch").distinct()
-    return per_row.join(pairs.drop("issued_batch"), ["sheet_id", "md5"], "left") \
-        .join(batch, "sheet_id", "left").join(shared, ["sheet_id", "md5"], "left") \
-        .select("sheet_id", "row_idx", "sample_name", "md5", "issued_batch", "issued_sample",
-                F.coalesce("shared_digest", F.lit(False)).alias("shared_digest"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from seqintake.operators import delivery as D
 from seqintake.operators import identity as I
+from seqintake.operators import issued as IS
 from seqintake.operators import reads as RD
 from seqintake.operators import submission as S
 from seqintake.operators import validation as V
@@ -129,6 +130,36 @@ def submit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def attach_issued_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The identifiers issued for every sample that has cleaned files, null where its sheet's reply lacks them."""
+    t = Tables(spark, tables_dir)
+    samples = t.cleaned_files.select("sheet_id", "sample_name").distinct()
+    return IS.attach_issued_ids(samples, t.cleaned_files, t.id_replies).select(
+        "sheet_id", "sample_name", "digest", "anon_batch", F.col("guid").alias("anon_sample_name"))
+
+
+def submit_with_issued_ids(spark: SparkSession, tables_dir: str, root: str | None = None, bucket: str = "uploads") -> DataFrame:
+    """Document cleaned sheets under the identifiers that the service issued, and report what holds others back.
+
+    Below ``root`` (by default a new folder) it writes one document per
+    submitted sheet, naming the ``bucket`` it is meant for, and beside them
+    appends to the mapping from local to issued names.
+    """
+    t = Tables(spark, tables_dir)
+    root = root or run_dir(spark, "issued")
+    report = materialize(IS.issue_report(V.completed_rows(inputs(t), AS_OF), t.cleaned_files, t.id_replies), "issued")
+    rows = report.filter("submitted")
+    names, batches, runs = rows.select("sheet_id", "sample_name", "anon_sample_name"), rows.select("sheet_id", "anon_batch").distinct(), I.number_runs(rows)
+    digests = t.cleaned_files.withColumn("mate", F.element_at(F.create_map(*[F.lit(x) for pair in IS.MATES.items() for x in pair]), F.col("file_type")))
+    delivery = t.sheets.select("sheet_id", F.lit(bucket).alias("bucket_name"), "uploaded_by", "organisation")
+    plain = rows.drop("anon_batch", "anon_sample_name")
+    records = S.sample_records(plain, names, runs, digests)
+    documents = S.build_submission(plain, batches, I.upload_timestamp(t.sheets), runs, records, delivery)
+    stores.write_documents(documents.select("sheet_id", "document"), join(root, "documents"))
+    stores.append_mapping(I.mapping_table(plain, batches, runs, names), join(root, "mapping"), join(root, "documents"))
+    return report.select("sheet_id", "sample_name", "anon_batch", "anon_sample_name", "issue", "submitted", "files")
+
+
 def resume_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After a stop: per sheet, cleaned files delivered, remaining, and whether it may commit."""
     t = Tables(spark, tables_dir)

@@ -3,9 +3,10 @@
 import pytest
 
 from seqintake.plans import identity_jobs, reads_jobs, results_jobs, submission_jobs, validation_jobs
+from seqintake.streaming import status_history
 from tests import oracle
 
-MODULES = (validation_jobs, identity_jobs, reads_jobs, submission_jobs, results_jobs)
+MODULES = (validation_jobs, identity_jobs, reads_jobs, submission_jobs, results_jobs, status_history)
 
 
 def job(name):
