@@ -288,27 +288,35 @@ def clean_samples(rows: DataFrame, offered: DataFrame, genomes: DataFrame, kmers
     ``rows``: ``reads_in`` templates offered, ``reads_kept``, ``status`` and
     ``sheet_failed`` (some sample of the same sheet kept nothing).
     """
-    if kmers is None and target_fits(genomes):
-        kmers = target_kmer_array(genomes)
     templates = kept_templates(offered, genomes, kmers)
+    return sample_outcomes(rows, templates), templates
+
+
+def sample_outcomes(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """The outcome of :func:`clean_samples` from template verdicts that are known already."""
     counts = templates.groupBy("sheet_id", "sample_name").agg(
         F.count(F.lit(1)).alias("reads_in"), F.count_if(F.col("kept")).alias("reads_kept"))
     samples = rows.filter(F.col("sample_name").isNotNull()).select("sheet_id", "sample_name").distinct()
     out = samples.join(counts, ["sheet_id", "sample_name"], "left").na.fill(0, ["reads_in", "reads_kept"])
     out = out.withColumn("status", F.when(F.col("reads_kept") > 0, "ok").otherwise("failed"))
     failed = out.groupBy("sheet_id").agg(F.bool_or(F.col("status") == "failed").alias("sheet_failed"))
-    out = out.join(failed, "sheet_id").select(
+    return out.join(failed, "sheet_id").select(
         "sheet_id", "sample_name", F.col("reads_in").cast("long"), F.col("reads_kept").cast("long"),
         "status", "sheet_failed")
-    return out, templates
 
 
-def cleaning_failure_documents(outcome: DataFrame) -> DataFrame:
-    """``{"submission": {"status": "failure", "samples": [{sample, error}]}}`` per failed sheet."""
-    bad = outcome.filter(F.col("status") == "failed")
-    items = bad.groupBy("sheet_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("sample_name").alias("sample"),
-        F.lit("no reads remained after removing reads not matching the target genome").alias("error"),
-    ))).alias("samples"))
-    doc = F.struct(F.struct(F.lit("failure").alias("status"), F.col("samples")).alias("submission"))
+def cleaning_failure_documents(rows: DataFrame, outcome: DataFrame, files: DataFrame) -> DataFrame:
+    """``{"submission": {"status": "failure", "samples": [{sample, error}]}}`` per failed sheet.
+
+    There is one entry per cleaned file (``sheet_id, sample_name, mate, path``)
+    of each sample left without reads: all first mates in row order, then all second ones.
+    """
+    bad = outcome.filter(F.col("status") == "failed").select("sheet_id", "sample_name")
+    name = F.element_at(F.split("path", "/"), -1)
+    entry = F.struct("mate", "row_idx", F.col("sample_name").alias("sample"),
+                     F.concat(name, F.lit(" is too small (< 100 bytes)")).alias("error"))
+    items = files.join(bad, ["sheet_id", "sample_name"]).join(rows.select("sheet_id", "sample_name", "row_idx"), ["sheet_id", "sample_name"]) \
+        .groupBy("sheet_id").agg(F.array_sort(F.collect_list(entry)).alias("samples"))
+    samples = F.transform("samples", lambda s: s.dropFields("mate", "row_idx"))
+    doc = F.struct(F.struct(F.lit("failure").alias("status"), samples.alias("samples")).alias("submission"))
     return items.select("sheet_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))

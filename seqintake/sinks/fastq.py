@@ -34,7 +34,7 @@ NO_RECORDS = gzip.compress(b"", mtime=0)
 PART_SCHEMA = ("sheet_id string, sample_name string, mate int, file_name string, chunk long, "
                "part string, n_records long")
 FILE_SCHEMA = ("sheet_id string, sample_name string, mate int, path string, n_records long, n_bytes long, "
-               "md5 string, sha256 string")
+               "md5 string, sha256 string, started_at timestamp, completed_at timestamp")
 
 
 def default_file_name():
@@ -99,6 +99,7 @@ def _assembler(out_root: str):
         rows = []
         for pdf in batches:
             for r in pdf.itertuples(index=False):
+                started = pd.Timestamp.now(tz="UTC")
                 final = f"{root}/{r.file_name}"
                 tmp = f"{final}.tmp-{uuid.uuid4().hex}"
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
@@ -121,10 +122,11 @@ def _assembler(out_root: str):
                                 n += len(block)
                 fs.move(tmp, final)
                 rows.append((r.sheet_id, r.sample_name, r.mate, join(out_root, r.file_name),
-                             int(sum(p["n_records"] for p in r.parts)), n, md5.hexdigest(), sha.hexdigest()))
+                             int(sum(p["n_records"] for p in r.parts)), n, md5.hexdigest(), sha.hexdigest(),
+                             started, pd.Timestamp.now(tz="UTC")))
         if rows:
             yield pd.DataFrame(rows, columns=["sheet_id", "sample_name", "mate", "path", "n_records", "n_bytes",
-                                              "md5", "sha256"])
+                                              "md5", "sha256", "started_at", "completed_at"])
     return assemble
 
 
@@ -136,9 +138,10 @@ def write_fastq(reads: DataFrame, out_root: str, file_name=None, chunk_reads: in
     qual``; ``file_name`` is an optional column expression naming each file
     relative to ``out_root`` (default: a digest of the key). Records follow
     ``read_idx`` order. ``expected`` lists ``sheet_id, sample_name, mate,
-    file_name`` of files to write even if they get no records. Returns the written files with record counts, sizes
-    and MD5/SHA-256 digests. The write runs when this function is called; the
-    result is a small table of files.
+    file_name`` of files to write even if they get no records. Returns the
+    written files with record counts, sizes, MD5/SHA-256 digests and the times
+    between which each was put together. The write runs when this function is
+    called; the result is a small table of files.
     """
     spark = reads.sparkSession
     name = file_name if file_name is not None else default_file_name()

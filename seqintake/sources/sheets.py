@@ -1,61 +1,84 @@
 """Reading headered CSV files (sample sheets, mapping files) as string cells.
 
-All files are read in one CSV scan with positional string columns; each
-file's first row is its header, and every data row's cells are matched to
-the header of its own file. Files with different headers therefore never
-swap columns, and nothing is inferred: every cell stays text.
+Tasks read files as streams, so a file may be of any length and width and
+affects no other. Every row's cells are matched to the header of its own file.
+Nothing is inferred: every cell stays text.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from seqintake.functions.cells import CELL_COLUMNS, cell
+from seqintake.sinks.files import resolve
 
 MAPPING_COLUMNS = ["local_batch", "local_run_number", "local_sample_name", "batch", "run_number", "sample_name"]
-
-
-def _plain(path):
-    """A path that does not depend on how its URI is spelled."""
-    return F.regexp_replace(F.regexp_replace(path, "^file:(//)?", ""), "(?<!:)/{2,}", "/")
+LINES = "key string, row_idx long, header array<string>, cells array<string>"
+BATCH_ROWS = 2000
+HEADER = -1  # row number of the line that only carries the header
+
+
+def _lines(stream: BinaryIO) -> Iterator[tuple[int, list[str], list[str]]]:
+    """Row number, header and cells of each line, the header's own line first; blank lines don't count."""
+    csv.field_size_limit(sys.maxsize)
+    filled = (cells for cells in csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline=""))
+              if len(cells) > 1 or cells and not cells[0].isspace())
+    header = next(filled, None)
+    if header is not None:
+        yield HEADER, header, []
+        yield from ((i, header, cells) for i, cells in enumerate(filled))
+
+
+def _decoder(column: str, opened: Callable[[str | bytes], BinaryIO]):
+    """Decodes the file behind each row's ``column``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("key", pa.string()), ("row_idx", pa.int64()), ("header", pa.list_(pa.string())), ("cells", pa.list_(pa.string()))])
+        for batch in batches:
+            for key, source in zip(batch["key"].to_pylist(), batch[column]):
+                with opened(source.as_py()) as stream:
+                    rows = []
+                    for number, header, cells in _lines(stream):
+                        rows.append({"key": key, "row_idx": number, "header": header, "cells": cells})
+                        if len(rows) == BATCH_ROWS:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows = []
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+    return run
+
+
+def _open_uri(uri: str) -> BinaryIO:
+    files, path = resolve(uri)
+    return files.open_input_stream(path, compression=None)
 
 
 def read_csv_cells(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Rows of headered CSV files: ``key, row_idx, header ARRAY<STRING>, cells ARRAY<STRING>``.
 
-    ``files`` lists ``key`` (the identity reported) and ``uri``. Files are
-    not split (``multiLine``), so each file's rows sit in one task in file
-    order and ``row_idx`` (0-based, blank lines skipped) is the row's offset
-    from the file's header row. A UTF-8 byte-order mark before the header is
-    dropped. Lines may have any number of cells.
+    ``files`` lists ``key`` (the identity reported) and ``uri``. ``row_idx``
+    counts a file's rows from 0 and skips blank lines. A UTF-8 byte-order mark
+    before the header is dropped. Lines may have any number of cells. A file
+    that isn't UTF-8 is an error; ``audit_sheets`` finds such files beforehand.
+    """
+    spread = files.select("key", "uri").repartition(max(1, spark.sparkContext.defaultParallelism), "uri")
+    return spread.mapInArrow(_decoder("uri", _open_uri), LINES).filter(F.col("row_idx") > HEADER)
+
+
+def sheets_from_contents(contents: DataFrame) -> DataFrame:
+    """Lines of sheets held as bytes (``sheet_id, content``), as in :func:`read_csv_cells`.
+
+    Each sheet also has a line numbered ``HEADER``, so those without rows aren't
+    lost. Sheets that aren't UTF-8 give none.
     """
-    uris = [r["uri"] for r in files.select("uri").distinct().collect()]
-    # A line has at most one cell more than it has commas.
-    commas = F.length("value") - F.length(F.translate("value", ",", ""))
-    max_columns = (spark.read.text(uris).agg(F.max(commas)).first()[0] or 0) + 1 if uris else 1
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
-    raw = spark.read.schema(schema).options(header=False, multiLine=True, escape='"', mode="PERMISSIVE",
-                                            encoding="UTF-8").csv(uris)
-    raw = raw.select(
-        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("cells"),
-        _plain(F.col("_metadata.file_path")).alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    first = raw.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    j = raw.join(first, "_file")
-    width = F.aggregate(F.sequence(F.lit(0), F.lit(max_columns - 1)), F.lit(0),
-                        lambda acc, i: F.when(F.get(F.col("cells"), i).isNotNull(), i + 1).otherwise(acc))
-    headers = j.filter(F.col("_pos") == F.col("_first")).select(
-        "_file", F.slice("cells", 1, width).alias("_h"))
-    headers = headers.select("_file", F.transform(
-        "_h", lambda x, i: F.when(i == 0, F.regexp_replace(x, "^﻿", "")).otherwise(x)).alias("header"))
-    rows = j.filter(F.col("_pos") > F.col("_first")).select(
-        "_file", (F.col("_pos") - F.col("_first") - 1).alias("row_idx"), "cells")
-    keyed = files.select("key", _plain(F.col("uri")).alias("_file"))
-    return rows.join(headers, "_file").join(keyed, "_file").select("key", "row_idx", "header", "cells")
+    readable = contents.filter(F.is_valid_utf8(F.col("content").cast("string")))
+    return readable.select(F.col("sheet_id").alias("key"), "content").mapInArrow(_decoder("content", io.BytesIO), LINES)
 
 
 def cell_of(column: str):
@@ -64,16 +87,18 @@ def cell_of(column: str):
     return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
 
 
-def read_sheets(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Sample sheets as rows of the 17 known cells: ``sheet_id, row_idx, <cells>``.
+def sheet_cells(lines: DataFrame) -> DataFrame:
+    """Lines of sample sheets as rows of the 17 known cells: ``sheet_id, row_idx, <cells>``.
 
-    ``files`` lists ``sheet_id`` and ``uri``. A cell is null when empty,
-    absent from the sheet's header, or a default null token; other text is
-    kept byte for byte.
+    A cell is null when empty, absent from the sheet's header, or a default
+    null token; other text is kept byte for byte.
     """
-    rows = read_csv_cells(spark, files.select(F.col("sheet_id").alias("key"), "uri"))
-    return rows.select(F.col("key").alias("sheet_id"), "row_idx",
-                       *[cell(cell_of(c)).alias(c) for c in CELL_COLUMNS])
+    return lines.select(F.col("key").alias("sheet_id"), "row_idx", *[cell(cell_of(c)).alias(c) for c in CELL_COLUMNS])
+
+
+def read_sheets(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The sample sheets that ``files`` (``sheet_id, uri``) lists, as :func:`sheet_cells` gives them."""
+    return sheet_cells(read_csv_cells(spark, files.select(F.col("sheet_id").alias("key"), "uri")))
 
 
 def read_mapping(spark: SparkSession, files: DataFrame, prefix: str = "anon_") -> DataFrame:
@@ -96,5 +121,3 @@ def read_mapping(spark: SparkSession, files: DataFrame, prefix: str = "anon_") -
     empty_to_null = [F.when(cell_of(n) != "", cell_of(n)).alias(o) for n, o in zip(names, out)]
     return shaped.select(F.col("key").alias("mapping_file"), (F.col("row_idx") + 1).alias("line_no"),
                          *empty_to_null, "shape")
-
-

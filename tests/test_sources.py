@@ -42,3 +42,21 @@ def test_a_wide_sheet_keeps_its_last_cell_whatever_its_uri_looks_like(spark, tmp
     (tmp_path / "wide.csv").write_text(",".join([*(f"c{i}" for i in range(299)), "sample_name"]) + "\n" + "x," * 299 + "last\n")
     files = spark.createDataFrame([("u", f"file://{tmp_path}//wide.csv")], "sheet_id string, uri string")
     assert [r.sample_name for r in read_sheets(spark, files).collect()] == ["last"]
+
+
+def test_sheets_of_any_name_width_and_length_are_read(spark, tmp_path):
+    from seqintake.sources.sheets import read_sheets
+    names = ["my sheet.csv", "50% é+#.csv", "one bad line.csv"]
+    for name in names[:2]:
+        (tmp_path / name).write_bytes('\ufeffsample_name,"tags"\r\n\r\n"a, ""b""\nc",x\r\n  \r\nNA,  y \r\n'.encode())
+    (tmp_path / names[2]).write_text("sample_name\n" + "\n".join(f"s{i}" for i in range(5000)) + "\nlast" + "," * 100_000 + "\n")
+    found = read_sheets(spark, spark.createDataFrame([(n, f"{tmp_path}/{n}") for n in names], "sheet_id string, uri string")).collect()
+    for name in names[:2]:
+        assert sorted((r.row_idx, r.sample_name, r.tags) for r in found if r.sheet_id == name) == [(0, 'a, "b"\nc', "x"), (1, None, "  y ")]
+    assert max((r.row_idx, r.sample_name) for r in found if r.sheet_id == names[2]) == (5000, "last")
+
+
+def test_object_store_paths_of_spark_are_understood():
+    from pyarrow import fs
+    files, path = resolve("s3a://bucket/folder/a.csv?region=eu-west-1")
+    assert isinstance(files, fs.S3FileSystem) and path == "bucket/folder/a.csv"
