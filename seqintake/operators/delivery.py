@@ -68,6 +68,10 @@ def _copier(publish_root: str):
                 try:
                     sfs, src = resolve(src_uri)
                     final = f"{root}/{target}"
+                    there = fs.get_file_info(final)
+                    if there.is_file and there.size == sfs.get_file_info(src).size:
+                        ok.append(True)  # a run that was stopped delivered it
+                        continue
                     fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                     tmp = f"{final}.tmp-{uuid.uuid4().hex}"
                     with sfs.open_input_stream(src, compression=None) as i, \
@@ -113,27 +117,36 @@ def publish_files(files: DataFrame, publish_root: str, done: DataFrame | None =
     return report.groupBy(*key, "target").agg(F.bool_or("ok").alias("ok"))
 
 
-def write_markers(commits: DataFrame, publish_root: str) -> DataFrame:
-    """For each committed batch write its metadata document, then an empty ``upload_done.txt``.
-
-    ``commits`` lists ``anon_batch, document``. A batch whose marker already
-    exists is left alone, so committing twice writes nothing new.
-    """
+def _writer(publish_root: str, file_name: str, content: str | None):
+    """Writes ``<batch>/<file_name>`` where it doesn't exist yet; names and contents may come from columns."""
     fs, root = resolve(publish_root)
 
     def write(batches):
         for pdf in batches:
             written = []
-            for batch, doc in zip(pdf["anon_batch"], pdf["document"]):
-                marker = f"{root}/{batch}/upload_done.txt"
-                if fs.get_file_info(marker).type.name != "NotFound":
-                    written.append(False)
-                    continue
-                fs.create_dir(f"{root}/{batch}", recursive=True)
-                with fs.open_output_stream(f"{root}/{batch}/metadata.json", compression=None) as o:
-                    o.write(doc.encode("utf-8"))
-                with fs.open_output_stream(marker, compression=None):
-                    pass
-                written.append(True)
+            for row in pdf.to_dict("records"):
+                path = f"{root}/{row['anon_batch']}/{file_name.format(**row)}"
+                new = fs.get_file_info(path).type.name == "NotFound"
+                if new:
+                    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+                    with fs.open_output_stream(tmp, compression=None) as out:
+                        out.write((row[content] if content else "").encode("utf-8"))
+                    fs.move(tmp, path)
+                written.append(new)
             yield pd.DataFrame({"anon_batch": pdf["anon_batch"], "written": written})
-    return commits.mapInPandas(write, "anon_batch string, written boolean")
+    return write
+
+
+def write_markers(commits: DataFrame, publish_root: str) -> DataFrame:
+    """Write the metadata of complete batches, then an empty ``upload_done.txt`` in each.
+
+    ``commits`` lists ``anon_batch, document`` and, if several sheets share a
+    batch, a ``part`` that tells their documents apart. Files that exist are
+    left alone, so committing twice writes nothing new. Returns ``anon_batch,
+    written``, which says whether the marker is new.
+    """
+    named = commits.withColumn("file", F.concat(F.lit("metadata-"), "part") if "part" in commits.columns else F.lit("metadata"))
+    schema = "anon_batch string, written boolean"
+    metadata = materialize(named.select("anon_batch", "file", "document").mapInPandas(_writer(publish_root, "{file}.json", "document"), schema), "metadata")
+    return materialize(metadata.select("anon_batch").distinct().mapInPandas(_writer(publish_root, "upload_done.txt", None), schema), "markers")

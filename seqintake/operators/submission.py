@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqintake.operators.validation import read_file_names
+
 
 def cleaned_file_name(anon: str = "anon_sample_name", mate: str = "mate"):
     """``<pseudonym>.reads_1.fastq.gz``, ``.reads_2.fastq.gz`` or ``.reads.fastq.gz``."""
@@ -98,3 +100,19 @@ def id_requests(rows: DataFrame, sheets: DataFrame, uploads: DataFrame, digests:
     j = lists.join(sheets.select("sheet_id", "organisation", "uploaded_by"), "sheet_id").join(uploads, "sheet_id")
     return j.select("sheet_id", "organisation", "uploaded_on", "uploaded_by",
                     F.transform("_s", lambda x: x["md5"]).alias("samples"), F.col("n").cast("int").alias("n_samples"))
+
+
+def cleaning_events(rows: DataFrame, names: DataFrame, files: DataFrame) -> DataFrame:
+    """Two events per read file that was cleaned: ``event, sample, status, file, cleaned, at``.
+
+    ``files`` are the written files with the times their tasks took down;
+    ``file`` is the read file as the sheet names it, ``cleaned`` the new one,
+    which only the ``completed`` event carries.
+    """
+    given = read_file_names(rows).select("sheet_id", "sample_name", "files").join(names, ["sheet_id", "sample_name"])
+    steps = F.array(F.struct(F.lit("started").alias("status"), F.lit(None).cast("string").alias("cleaned"), F.col("started_at").alias("at")),
+                    F.struct(F.lit("completed").alias("status"), F.col("path").alias("cleaned"), F.col("completed_at").alias("at")))
+    mate = F.when(F.col("mate") == 2, 1).otherwise(0)
+    return files.join(given, ["sheet_id", "sample_name"]).select(
+        F.lit("decontamination").alias("event"), F.col("anon_sample_name").alias("sample"), F.get("files", mate).alias("file"), F.explode(steps).alias("step")) \
+        .select("event", "sample", "step.status", "file", "step.cleaned", "step.at")

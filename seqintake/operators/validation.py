@@ -47,6 +47,7 @@ class Inputs:
     countries: DataFrame | None = None
     subdivisions: DataFrame | None = None
     permitted_tags: DataFrame | None = None
+    stored_sheets: DataFrame | None = None  # sheet_id of sheets that exist; by default those among ``files``
 
 
 # ---------------------------------------------------------------- lookups
@@ -205,10 +206,14 @@ def check_unique_files(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- audit (stage 0)
 
-def audit_sheets(sheets: DataFrame, files: DataFrame) -> DataFrame:
-    """Sheets whose file is absent, or whose first line is not UTF-8 after one BOM."""
-    stored = named_files(files, sheets.select(F.col("sheet_id").alias("path"))) \
-        .select(F.col("path").alias("sheet_id")).withColumn("_exists", F.lit(True))
+def audit_sheets(sheets: DataFrame, files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Sheets whose file is absent, or whose ``header_bytes`` are not UTF-8 after one BOM.
+
+    ``stored`` lists the ``sheet_id`` of files that exist, if ``files`` doesn't tell.
+    """
+    if stored is None:
+        stored = named_files(files, sheets.select(F.col("sheet_id").alias("path"))).select(F.col("path").alias("sheet_id"))
+    stored = stored.withColumn("_exists", F.lit(True))
     j = sheets.select("sheet_id", "header_bytes").join(stored, "sheet_id", "left")
     hb = F.col("header_bytes")
     bom = F.lit(bytes([0xEF, 0xBB, 0xBF]))
@@ -259,7 +264,7 @@ def collect_errors(inp: Inputs, as_of: str, rules: RuleSet | None = None, prepar
     rules = rules if rules is not None else default_rules(as_of)
     p = prepared if prepared is not None else prepare(inp)
     parts = [
-        audit_sheets(inp.sheets, inp.files),
+        audit_sheets(inp.sheets, inp.files, inp.stored_sheets),
         check_empty_sheet(p.info, inp.sheet_rows),
         check_legacy_header(p.info),
         check_key_column(p.info),

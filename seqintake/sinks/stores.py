@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seqintake.sinks.files import exists
+
 MAPPING_COLUMNS = ["local_batch", "local_run_number", "local_sample_name", "anon_batch", "anon_run_number",
                    "anon_sample_name"]
 
@@ -50,13 +54,33 @@ def append_mapping(rows: DataFrame, store: str, publish_root: str | None = None)
 
 
 def read_mapping_store(spark: SparkSession, store: str) -> DataFrame | None:
-    from seqintake.sinks.files import exists
     if not exists(store):
         return None
     text = StructType([StructField(c, StringType()) for c in MAPPING_COLUMNS])  # a batch named 007 stays so
     return spark.read.schema(text).parquet(store).select(*MAPPING_COLUMNS)
 
 
+def commit_part(rows: DataFrame, store: str) -> None:
+    """Add ``rows`` to the Parquet table in the folder ``store``, all at once or not at all.
+
+    They are written aside and then renamed, so readers never see a part of them.
+    """
+    spark = rows.sparkSession
+    part = uuid.uuid4().hex
+    rows.write.parquet(f"{store}/_unfinished-{part}")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(store).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(path(f"{store}/_unfinished-{part}"), path(f"{store}/part={part}")):
+        raise OSError(f"could not commit rows to {store}")
+
+
+def committed(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """All rows that :func:`commit_part` added to ``store``; none if there is no store yet."""
+    if not exists(store):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store).drop("part")
+
+
 def write_ledger(ledger: DataFrame, target: str) -> None:
     """Write the download ledger as CSV files with a header, values unchanged; fail if ``target`` exists."""
     ledger.write.mode("errorifexists").options(

@@ -29,7 +29,7 @@ HEADER = -1  # row number of the line that only carries the header
 def _lines(stream: BinaryIO) -> Iterator[tuple[int, list[str], list[str]]]:
     """Row number, header and cells of each line, the header's own line first; blank lines don't count."""
     csv.field_size_limit(sys.maxsize)
-    filled = (cells for cells in csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline=""))
+    filled = (cells for cells in csv.reader(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline=""))
               if len(cells) > 1 or cells and not cells[0].isspace())
     header = next(filled, None)
     if header is not None:
@@ -64,8 +64,8 @@ def read_csv_cells(spark: SparkSession, files: DataFrame) -> DataFrame:
 
     ``files`` lists ``key`` (the identity reported) and ``uri``. ``row_idx``
     counts a file's rows from 0 and skips blank lines. A UTF-8 byte-order mark
-    before the header is dropped. Lines may have any number of cells. A file
-    that isn't UTF-8 is an error; ``audit_sheets`` finds such files beforehand.
+    before the header is dropped. Lines may have any number of cells. Bytes
+    that aren't UTF-8 become replacement characters; ``audit_sheets`` reports such files.
     """
     spread = files.select("key", "uri").repartition(max(1, spark.sparkContext.defaultParallelism), "uri")
     return spread.mapInArrow(_decoder("uri", _open_uri), LINES).filter(F.col("row_idx") > HEADER)

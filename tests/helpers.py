@@ -1,5 +1,10 @@
 """Small sheet tables built in tests."""
 
+import csv
+import io
+import random
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from seqintake.functions.cells import CELL_COLUMNS
@@ -45,3 +50,44 @@ def geography(spark):
     subs = spark.createDataFrame([("FR-29", "FR", "Finistère"), ("GB-OXF", "GB", "Oxfordshire"),
                                   ("US-TX", "US", "Texas")], "code string, alpha_2 string, name string")
     return countries, subs
+
+
+def intake_tables(spark, folder, sheets):
+    """Write all intake tables for ``sheets``: name -> (received, {sample: how many of its reads match the target}, cells).
+
+    Every sample has four read pairs. Returns the sheets' ids. All of it is made up for the tests.
+    """
+    draw = random.Random(3)
+    bases = lambda n: "".join(draw.choice("ACGT") for _ in range(n))
+    target = bases(3000)
+    ids = {s: f"org/{s}/upload.csv" for s in sheets}
+    described, rows, files, reads, contents = [], [], [], [], []
+    for s, (received, samples, cells) in sheets.items():
+        described.append((ids[s], f"org/{s}", "org", "u1", HEADER_PAIRED, bytearray(b"batch"), datetime.fromisoformat(received)))
+        files.append((ids[s], 500))
+        text = io.StringIO()
+        writer = csv.writer(text)
+        writer.writerow(HEADER_PAIRED)
+        for i, (name, matching) in enumerate(samples.items()):
+            row = paired_row(name, **cells)
+            rows.append((ids[s], i, row))
+            writer.writerow([row.get(c) or "" for c in HEADER_PAIRED])
+            files += [(f"org/{s}/{name}_{m}.fastq.gz", 1000) for m in (1, 2)]
+            for r in range(4):
+                seq = target[200 * r:200 * r + 120] if r < matching else bases(120)
+                reads += [(ids[s], name, r, m, f"read{r}", seq, "I" * 120) for m in (1, 2)]
+        contents.append((ids[s], bytearray(text.getvalue().encode())))
+    tables = {
+        "sheets": spark.createDataFrame(described, "sheet_id string, base_dir string, organisation string, uploaded_by string, "
+                                                   "header array<string>, header_bytes binary, received_at timestamp"),
+        "sheet_rows": rows_frame(spark, rows),
+        "files": spark.createDataFrame(files, "path string, length bigint"),
+        "sheet_files": spark.createDataFrame(contents, "sheet_id string, content binary"),
+        "reads": spark.createDataFrame(reads, "sheet_id string, sample_name string, read_idx long, mate int, name string, seq string, qual string"),
+        "alignments": spark.createDataFrame([], "path string, record_idx bigint, qname string, flag int, seq string, qual string"),
+        "genomes": spark.createDataFrame([("reference/target.fasta", 0, "t", target)], "path string, record_idx long, header string, seq string"),
+        "permitted_tags": spark.createDataFrame([("org", "ward3")], "organisation string, line string"),
+        **dict(zip(("countries", "subdivisions"), geography(spark)))}
+    for name, frame in tables.items():
+        frame.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return ids
