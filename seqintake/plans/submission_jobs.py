@@ -306,19 +306,23 @@ def resume_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.resume_publish(prepared_rows(t.sheets, t.sheet_rows), t.transfer_log)
 
 
-def commit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def commit_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Commit exactly the batches whose files are all delivered: metadata first, then the marker.
 
-    Returns ``sheet_id, committed, reason`` for every sheet with files; the
-    markers of committed batches are written below the shared folder.
+    Returns ``sheet_id, committed, reason`` for every sheet with files. Each
+    committed batch gets its submission document and its marker below ``root``,
+    by default a new folder; committing there again writes nothing new.
     """
     t = Tables(spark, tables_dir)
-    progress = D.resume_publish(prepared_rows(t.sheets, t.sheet_rows), t.transfer_log)
-    status = materialize(D.commit_status(progress), "commits")
-    meta = status.filter("committed").join(I.batch_ids(t.sheets), "sheet_id").select(
-        "anon_batch", F.to_json(F.struct(F.lit("completed").alias("status"),
-                                         F.col("anon_batch").alias("file_name"))).alias("document"))
-    D.write_markers(meta, join(run_dir(spark, "commits"), "publish")).collect()
+    root = root or run_dir(spark, "commits")
+    every = prepared_rows(t.sheets, t.sheet_rows)
+    status = materialize(D.commit_status(D.resume_publish(every, t.transfer_log)), "commits")
+    rows = every.join(status.filter("committed").select("sheet_id"), "sheet_id", "left_semi").filter("sample_name IS NOT NULL")
+    runs = I.number_runs(rows)
+    records = S.sample_records(rows, stored_names(rows, f"{root}/names"), runs)
+    documents = S.build_submission(rows, I.batch_ids(t.sheets), I.upload_timestamp(t.sheets), runs, records)
+    part = F.substring(F.sha2("sheet_id", 256), 1, 16).alias("part")
+    D.write_markers(documents.select(F.col("file_name").alias("anon_batch"), part, "document"), f"{root}/publish")
     return status
 
 
