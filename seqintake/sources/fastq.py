@@ -2,56 +2,56 @@
 
 from __future__ import annotations
 
-import gzip
-import io
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seqintake.sinks.files import resolve
+from seqintake.sources.blocks import RANGE_BYTES, blocks, open_at, owned_lines
 
-BATCH_READS = 10_000
 READ_SCHEMA = ("sheet_id string, sample_name string, read_idx long, mate int, name string, seq string, "
                "qual string")
 
 
-def _decode(batches):
-    for files in batches:
-        for f in files.itertuples(index=False):
-            fs, path = resolve(f.path)
-            with fs.open_input_stream(path, compression=None) as raw:
-                text = io.TextIOWrapper(gzip.GzipFile(fileobj=raw), encoding="utf-8", newline="\n")
-                rows, idx = [], 0
-                while True:
-                    header = text.readline()
-                    if not header:
-                        break
-                    seq, plus, qual = text.readline(), text.readline(), text.readline()
-                    if not header.startswith("@") or not plus.startswith("+") or not qual.endswith("\n"):
-                        raise ValueError(f"{f.path}: truncated or malformed record {idx}")
-                    seq, qual = seq.rstrip("\r\n"), qual.rstrip("\r\n")
-                    if len(seq) != len(qual):
-                        raise ValueError(f"{f.path}: record {idx} has {len(seq)} bases but {len(qual)} qualities")
-                    rows.append((f.sheet_id, f.sample_name, idx, f.mate, header[1:].rstrip("\r\n"), seq, qual))
-                    idx += 1
-                    if len(rows) >= BATCH_READS:
-                        yield pd.DataFrame(rows, columns=["sheet_id", "sample_name", "read_idx", "mate", "name",
-                                                          "seq", "qual"])
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["sheet_id", "sample_name", "read_idx", "mate", "name", "seq",
-                                                      "qual"])
-
-
-def read_fastq(files: DataFrame) -> DataFrame:
+def _records(path: str, first: int, lines: list[bytes]) -> dict[str, pa.Array]:
+    """Name, bases and qualities of reads of four lines each; anything else is an error."""
+    if len(lines) % 4:
+        raise ValueError(f"{path}: truncated or malformed record {first + len(lines) // 4}")
+    header, seq, plus, qual = (pc.utf8_rtrim(pa.array(lines[i::4], pa.binary()).cast(pa.string()), "\r") for i in range(4))
+    for bad, problem in ((pc.invert(pc.and_(pc.starts_with(header, "@"), pc.starts_with(plus, "+"))), "is malformed"),
+                         (pc.not_equal(pc.binary_length(seq), pc.binary_length(qual)), "has not as many qualities as bases")):
+        at = pc.index(bad, True).as_py()
+        if at >= 0:
+            raise ValueError(f"{path}: record {first + at} {problem}")
+    return {"name": pc.utf8_slice_codeunits(header, 1), "seq": seq, "qual": qual}
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.to_pylist():
+            with open_at(block["path"], block["start"]) as stream:
+                for number, lines in owned_lines(stream, block["start"], block["size"], block["lines_before"], group=4):
+                    n, first = len(lines) // 4, number // 4
+                    columns = _records(block["path"], first, lines)
+                    same = {name: pa.array([block[name]] * n, kind) for name, kind in
+                            (("sheet_id", pa.string()), ("sample_name", pa.string()), ("mate", pa.int32()))}
+                    yield pa.RecordBatch.from_pydict({
+                        "sheet_id": same["sheet_id"], "sample_name": same["sample_name"], "read_idx": np.arange(first, first + n),
+                        "mate": same["mate"], **columns})
+
+
+def read_fastq(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Reads of gzip FASTQ files: ``sheet_id, sample_name, read_idx, mate, name, seq, qual``.
 
-    ``files`` lists ``path, sheet_id, sample_name, mate``. Gzip cannot be
-    split, so each file is decoded by one task as a stream, emitting bounded
-    batches; files are spread over tasks by path, and the reads come out in
-    file order with ``read_idx`` counting records from 0. A truncated final
-    record fails the task instead of producing a row.
+    ``files`` lists ``path, sheet_id, sample_name, mate``. Files beyond
+    ``range_bytes`` that consist of several gzip members, such as those of
+    ``write_fastq``, are read by several tasks. ``read_idx`` counts a file's
+    records from 0. A truncated record fails the task instead of producing a row.
     """
+    named = files.select("path", "sheet_id", "sample_name", "mate")
+    parts = named.join(blocks(files.select(F.col("path").alias("uri")), range_bytes).withColumnRenamed("uri", "path"), "path")
     n = max(1, files.sparkSession.sparkContext.defaultParallelism)
-    return files.select("path", "sheet_id", "sample_name", "mate").repartition(n, "path") \
-        .mapInPandas(_decode, READ_SCHEMA)
+    return parts.filter("lines IS NULL OR lines > 0").repartition(n, "path", "start").mapInArrow(_decode, READ_SCHEMA)
