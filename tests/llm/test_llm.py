@@ -56,8 +56,10 @@ def test_short_lists_hold_all_other_vectors(spark, monkeypatch):
             assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == [i for _, i in nearest]
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_near_copies_match_brute_force(spark, percent):
+@pytest.mark.parametrize("percent, dense", [(80, 50), (90, 50), (90, 3)])
+def test_near_copies_match_brute_force(spark, monkeypatch, percent, dense):
+    monkeypatch.setattr(jaccard_join, "DENSE", dense)
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", dense)
     draw = random.Random(2)
     texts = []
     for _ in range(12):
