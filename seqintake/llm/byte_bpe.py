@@ -116,17 +116,16 @@ def _word_numbers(frequent: pa.Array):
 
 
 def _encode_sorted(ranks: bytes):
-    """Encodes words that arrive in order, so that equal ones are neighbours."""
+    """Encodes words that arrive in order, so that equal ones are neighbours; ids follow the word's place in four bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last, ids = _encoder(ranks).encode_ordinary, None, b""
         for batch in batches:
             out = []
-            for word in batch["word"].to_pylist():
+            for word, place in zip(batch["word"].to_pylist(), batch["place"].to_pylist()):
                 if word != last:
                     last, ids = word, np.array(encode(word), "<i4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_pydict({"key": batch["key"], "text_key": batch["text_key"], "place": batch["place"],
-                                              "ids": pa.array(out, pa.binary())})
+                out.append(place.to_bytes(4, "big") + ids)
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "text_key": batch["text_key"], "placed": pa.array(out, pa.binary())})
     return run
 
 
@@ -138,7 +137,7 @@ def _assemble(ids: np.ndarray, offsets: np.ndarray):
             rows = np.concatenate([[0], np.cumsum([len(k) for k in known])])
             word = np.concatenate([*known, np.empty(0, np.int32)]).astype(np.int64)
             unknown = np.flatnonzero(word < 0)
-            own = batch["rare"].flatten().field("ids").to_pylist()  # by row and place, as the unknown words are
+            own = [placed[4:] for placed in batch["rare"].flatten().to_pylist()]  # by row and place, as the unknown words are
             if len(own) != len(unknown):
                 raise ValueError("some words have no ids")
             values = np.concatenate([ids, np.frombuffer(b"".join(own), "<i4")])
@@ -170,9 +169,9 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     rare = (texts.select("key", "text_key", tokens)
             .mapInArrow(_rare(frequent), "key long, text_key long, place int, word string")
             .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(_encode_sorted(ranks), "key long, text_key long, place int, ids binary")
-            .groupBy("key", "text_key").agg(F.array_sort(F.collect_set(F.struct("place", "ids"))).alias("rare")))
-    none = F.array().cast("array<struct<place:int,ids:binary>>")
+            .mapInArrow(_encode_sorted(ranks), "key long, text_key long, placed binary")
+            .groupBy("key", "text_key").agg(F.array_sort(F.collect_set("placed")).alias("rare")))
+    none = F.array().cast("array<binary>")
     return (texts.select("doc_id", "key", "text_key", tokens)
             .mapInArrow(_word_numbers(frequent), f"doc_id {kind}, key long, text_key long, numbers binary")
             .join(rare, ["key", "text_key"], "left")
