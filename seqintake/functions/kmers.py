@@ -3,9 +3,8 @@
 A read position p matches when the k bases starting at p equal a k-mer of the
 target or of its reverse complement; a window holding anything but A, C, G, T
 never matches. ``covered`` counts read positions inside at least one matching
-window. Bases are packed two bits each, so a 15-mer is a 30-bit integer; the
-target's k-mers travel as one sorted ``int64`` array, from which each Python
-worker builds once an exact membership table of one bit per possible k-mer.
+window. Bases are packed two bits each, so a 15-mer is a 30-bit integer, and a
+table of one bit per possible k-mer (128 MiB) describes a target of any size.
 
 The per-read work runs in an Arrow-batched pandas UDF: a batch of reads is
 concatenated into one byte buffer, window codes are computed for the whole
@@ -15,7 +14,8 @@ out, so there is no Python loop over reads or bases.
 
 from __future__ import annotations
 
-import hashlib
+import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -27,72 +27,72 @@ for _i, _b in enumerate(b"ACGT"):
     _CODE[_b] = _i
 
 
-def _window_codes(buf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """2-bit codes of every k-window of ``buf`` and whether the window is all ACGT."""
+def _window_codes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """2-bit codes of every window of ``buf`` and whether the window is all ACGT."""
     codes = _CODE[buf]
     n = codes.shape[0]
-    if n < k:
+    if n < K:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
     bad = (codes > 3).astype(np.int32)
     bad_csum = np.concatenate(([0], np.cumsum(bad)))
-    clean = (bad_csum[k:] - bad_csum[:-k]) == 0
-    m = n - k + 1
-    if k == 15:
-        # 15 = 8 + 4 + 3 bases: build 4-mers, then 8-mers, then join the pieces
-        v = (codes & 3).astype(np.uint32)
-        c4 = (v[0:n - 3] << 6) | (v[1:n - 2] << 4) | (v[2:n - 1] << 2) | v[3:n]
-        c8 = (c4[0:n - 7] << 8) | c4[4:n - 3]
-        out = (c8[0:m] << 14) | (c4[8:8 + m] << 6) | (v[12:12 + m] << 4) | (v[13:13 + m] << 2) | v[14:14 + m]
-        return out.astype(np.int64), clean
-    vals = (codes & 3).astype(np.int64)
-    out = np.zeros(m, dtype=np.int64)
-    for j in range(k):
-        out = (out << 2) | vals[j:m + j]
-    return out, clean
-
-
-# Exact membership tables (one bit per possible k-mer) are used up to this k:
-# 4^15 bits = 128 MiB, a fixed size whatever the target. Larger k falls back
-# to binary search in the sorted k-mer array.
-MAX_TABLE_K = 15
-_TABLES: dict[tuple, np.ndarray] = {}
-
-
-def _member_table(kmers: np.ndarray, k: int) -> np.ndarray:
-    key = (k, kmers.shape[0], hashlib.sha1(kmers.tobytes()).hexdigest())
-    table = _TABLES.get(key)
-    if table is None:
-        table = np.zeros((4 ** k + 7) // 8, dtype=np.uint8)
-        np.bitwise_or.at(table, kmers >> 3, (1 << (kmers & 7)).astype(np.uint8))
-        _TABLES.clear()
-        _TABLES[key] = table
-    return table
-
-
-def _is_kmer(codes: np.ndarray, kmers: np.ndarray, k: int) -> np.ndarray:
-    if k <= MAX_TABLE_K:
-        table = _member_table(kmers, k)
-        return ((table[codes >> 3] >> (codes & 7).astype(np.uint8)) & 1).astype(bool)
-    idx = np.searchsorted(kmers, codes)
-    idx[idx >= kmers.shape[0]] = kmers.shape[0] - 1
-    return kmers[idx] == codes
-
-
-def target_kmers(seq: str, k: int = K) -> np.ndarray:
-    """Sorted distinct codes of all clean k-windows of ``seq`` and its reverse complement."""
-    fwd = seq.encode("ascii")
-    rc = fwd[::-1].translate(bytes.maketrans(b"ACGT", b"TGCA"))
-    parts = []
-    for s in (fwd, rc):
-        codes, clean = _window_codes(np.frombuffer(s, dtype=np.uint8), k)
-        parts.append(codes[clean])
-    return np.unique(np.concatenate(parts)) if parts else np.zeros(0, dtype=np.int64)
+    clean = (bad_csum[K:] - bad_csum[:-K]) == 0
+    m = n - K + 1
+    # 15 = 8 + 4 + 3 bases: build 4-mers, then 8-mers, then join the pieces
+    v = (codes & 3).astype(np.uint32)
+    c4 = (v[0:n - 3] << 6) | (v[1:n - 2] << 4) | (v[2:n - 1] << 2) | v[3:n]
+    c8 = (c4[0:n - 7] << 8) | c4[4:n - 3]
+    out = (c8[0:m] << 14) | (c4[8:8 + m] << 6) | (v[12:12 + m] << 4) | (v[13:13 + m] << 2) | v[14:14 + m]
+    return out.astype(np.int64), clean
 
 
 MAX_SLICE_BASES = 4_000_000
+PAGE_BITS = 18  # k-mers of a page share their first bits
 
 
-def covered_bases(seqs: pd.Series, kmers: np.ndarray, k: int = K) -> pd.Series:
+class KmerTable:
+    """Which k-mers a target holds, one bit each.
+
+    It travels as compressed pages, which take little room for a small target,
+    and unpacks them when a process first asks.
+    """
+
+    def __init__(self, pages: dict[int, bytes]):
+        self.pages, self._bits = pages, None
+
+    def __reduce__(self):
+        return KmerTable, (self.pages,)
+
+    def holds(self, codes: np.ndarray) -> np.ndarray:
+        if self._bits is None:
+            size = 1 << (PAGE_BITS - 3)
+            self._bits = np.zeros(4 ** K // 8, dtype=np.uint8)
+            for page, packed in self.pages.items():
+                self._bits[page * size:(page + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
+        return ((self._bits[codes >> 3] >> (codes & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def target_pages(seqs: Iterable[str]) -> dict[int, np.ndarray]:
+    """The pages of a :class:`KmerTable` for all clean windows of ``seqs`` and their reverse complements."""
+    pages: dict[int, np.ndarray] = {}
+    for seq in seqs:
+        for start in range(0, len(seq), MAX_SLICE_BASES):
+            piece = seq[start:start + MAX_SLICE_BASES + K - 1].encode("ascii", "replace")
+            for strand in (piece, piece[::-1].translate(bytes.maketrans(b"ACGT", b"TGCA"))):
+                codes, clean = _window_codes(np.frombuffer(strand, dtype=np.uint8))
+                found = np.unique(codes[clean])
+                numbers = found >> PAGE_BITS
+                for page, own in zip(np.unique(numbers), np.split(found, np.flatnonzero(np.diff(numbers)) + 1)):
+                    bits = pages.setdefault(int(page), np.zeros(1 << (PAGE_BITS - 3), np.uint8))
+                    at = own & ((1 << PAGE_BITS) - 1)
+                    np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+    return pages
+
+
+def packed_pages(pages: dict[int, np.ndarray]) -> dict[int, bytes]:
+    return {page: zlib.compress(bits.tobytes(), 1) for page, bits in pages.items()}
+
+
+def covered_bases(seqs: pd.Series, target: KmerTable) -> pd.Series:
     """Covered positions of each read in ``seqs``.
 
     The batch is cut into slices of at most ``MAX_SLICE_BASES`` bases (a
@@ -104,14 +104,14 @@ def covered_bases(seqs: pd.Series, kmers: np.ndarray, k: int = K) -> pd.Series:
     start, acc = 0, 0
     for i, n in enumerate(lengths):
         if acc and acc + n > MAX_SLICE_BASES:
-            out.append(_covered_slice(seqs.iloc[start:i], kmers, k))
+            out.append(_covered_slice(seqs.iloc[start:i], target))
             start, acc = i, 0
         acc += n
-    out.append(_covered_slice(seqs.iloc[start:], kmers, k))
+    out.append(_covered_slice(seqs.iloc[start:], target))
     return pd.Series(np.concatenate(out) if out else np.zeros(0, dtype=np.int32), index=seqs.index)
 
 
-def _covered_slice(seqs: pd.Series, kmers: np.ndarray, k: int) -> np.ndarray:
+def _covered_slice(seqs: pd.Series, target: KmerTable) -> np.ndarray:
     if len(seqs) == 0:
         return np.zeros(0, dtype=np.int32)
     filled = seqs.fillna("")
@@ -119,21 +119,22 @@ def _covered_slice(seqs: pd.Series, kmers: np.ndarray, k: int) -> np.ndarray:
     buf = np.frombuffer("".join(filled.tolist()).encode("latin-1", "replace"), dtype=np.uint8)
     total = buf.shape[0]
     result = np.zeros(len(lengths), dtype=np.int32)
-    if total < k or kmers.shape[0] == 0:
+    if total < K:
         return result
     starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     ends = starts + lengths
-    codes, clean = _window_codes(buf, k)
+    codes, clean = _window_codes(buf)
     # window g belongs to the read containing g; it is valid only if it ends inside that read
     read_of = np.repeat(np.arange(len(lengths)), lengths)[: codes.shape[0]]
-    inside = (np.arange(codes.shape[0]) + k) <= ends[read_of]
-    hit = clean & inside & _is_kmer(codes, kmers, k)
+    inside = (np.arange(codes.shape[0]) + K) <= ends[read_of]
+    hit = clean & inside
+    hit[hit] = target.holds(codes[hit])
     # positions covered by a hit window: +1 at its start, -1 k later (never past the read's end);
     # hit starts are distinct, so plain indexed updates suffice
     diff = np.zeros(total + 1, dtype=np.int32)
     hs = np.nonzero(hit)[0]
     diff[hs] += 1
-    diff[hs + k] -= 1
+    diff[hs + K] -= 1
     cov = np.cumsum(diff[:-1]) > 0
     csum = np.concatenate(([0], np.cumsum(cov, dtype=np.int64)))
     return (csum[ends] - csum[starts]).astype(np.int32)
@@ -157,19 +158,3 @@ def target_kmer_strings(seq: str, k: int = K) -> set[str]:
             if set(w) <= set("ACGT"):
                 out.add(w)
     return out
-
-
-def window_hits(seqs: pd.Series, k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(read number, position, code)`` of every clean k-window of every read in ``seqs``."""
-    filled = seqs.fillna("")
-    lengths = filled.str.len().to_numpy(dtype=np.int64)
-    buf = np.frombuffer("".join(filled.tolist()).encode("latin-1", "replace"), dtype=np.uint8)
-    if buf.shape[0] < k:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    ends = starts + lengths
-    codes, clean = _window_codes(buf, k)
-    read_of = np.repeat(np.arange(len(lengths)), lengths)[: codes.shape[0]]
-    g = np.arange(codes.shape[0])
-    keep = clean & ((g + k) <= ends[read_of])
-    return read_of[keep], (g - starts[read_of])[keep], codes[keep]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,9 +17,6 @@ SECONDARY_OR_SUPPLEMENTARY = 0x900
 FIRST, SECOND, REVERSE = 0x40, 0x80, 0x10
 MIN_COVERED = 50
 MIN_FRACTION = 0.5
-# Largest target (bases) whose k-mer table is shipped to every task: 5 Mb is
-# 10 M k-mers, 80 MB as int64.
-MAX_TARGET_BASES = 5_000_000
 TARGET_PATH = "reference/target.fasta"
 
 
@@ -119,65 +118,40 @@ def target_sequence(genomes: DataFrame, path: str = TARGET_PATH) -> DataFrame:
     return genomes.filter(F.col("path") == path).select("seq")
 
 
-def target_kmer_array(genomes: DataFrame, path: str = TARGET_PATH) -> np.ndarray:
-    """The target's sorted k-mer codes, checked against ``MAX_TARGET_BASES`` first.
-
-    The length is measured by a Spark aggregate; only a target within the
-    bound is fetched (a few megabases in all its records).
-    """
-    target = target_sequence(genomes, path)
-    stats = target.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("seq")).alias("bases")).first()
-    if not stats["bases"]:
-        raise ValueError(f"no target sequence at {path}")
-    if stats["bases"] > MAX_TARGET_BASES:
-        raise ValueError(f"target of {stats['bases']} bases exceeds the broadcast bound of "
-                         f"{MAX_TARGET_BASES} bases")
-    return np.unique(np.concatenate([KM.target_kmers(r["seq"]) for r in target.collect()]))
-
-
-def _target_windows(batches):
+def _target_pages(batches):
     for pdf in batches:
-        _, _, codes = KM.window_hits(pdf["seq"])
-        rc = pdf["seq"].map(lambda x: x[::-1].translate(str.maketrans("ACGT", "TGCA")))
-        _, _, rcodes = KM.window_hits(rc)
-        yield pd.DataFrame({"code": np.unique(np.concatenate([codes, rcodes]))})
+        pages = KM.packed_pages(KM.target_pages(pdf["seq"]))
+        yield pd.DataFrame({"page": list(pages), "bits": list(pages.values())})
 
 
-def _read_windows(batches):
+def _merged_pages(batches):
+    merged = {}
     for pdf in batches:
-        read, pos, code = KM.window_hits(pdf["seq"])
-        yield pd.DataFrame({"_rid": pdf["_rid"].to_numpy()[read], "pos": pos.astype(np.int64), "code": code})
+        for page, packed in zip(pdf["page"], pdf["bits"]):
+            bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+            merged[page] = merged[page] | bits if page in merged else bits
+    pages = KM.packed_pages(merged)
+    yield pd.DataFrame({"page": list(pages), "bits": list(pages.values())})
 
 
-def score_reads_by_join(reads: DataFrame, genomes: DataFrame, path: str = TARGET_PATH) -> DataFrame:
-    """``score_reads`` for targets too large to broadcast: a join instead of a lookup table.
+def target_table(genomes: DataFrame, path: str = TARGET_PATH) -> KM.KmerTable:
+    """The k-mers of all records at ``path``, from partial tables that tasks build and merge.
 
-    The target's k-mer codes become a table; every clean window of every read
-    becomes a ``(read, position, code)`` row, joined to it by a shuffle on the
-    code. A read's matching positions are gathered (at most one per base of
-    that read) and its covered bases are the union of the matching windows.
+    Its size is bounded whatever the target's: at most 128 MiB, and little for a small one.
     """
-    target = target_sequence(genomes, path).mapInPandas(_target_windows, "code long").distinct()
-    keyed = reads.withColumn("_rid", F.monotonically_increasing_id())
-    windows = keyed.select("_rid", "seq").mapInPandas(_read_windows, "_rid long, pos long, code long")
-    hits = windows.join(target, "code", "left_semi")
-    k = KM.K
-    covered = hits.groupBy("_rid").agg(F.array_sort(F.collect_list("pos")).alias("_p")).select(
-        "_rid",
-        F.aggregate("_p", F.struct(F.lit(-(10 ** 12)).cast("long").alias("prev"), F.lit(0).cast("long").alias("n")),
-                    lambda acc, p: F.struct(p.alias("prev"),
-                                            (acc["n"] + F.least(F.lit(k).cast("long"), p - acc["prev"])).alias("n")),
-                    lambda acc: acc["n"]).cast("int").alias("covered"))
-    scored = keyed.join(covered, "_rid", "left").withColumn("covered", F.coalesce("covered", F.lit(0))) \
-        .withColumn("length", F.length("seq").cast("int")).drop("_rid")
-    return scored.withColumn("passed", passes(F.col("covered"), F.col("length")))
+    target = target_sequence(genomes, path)
+    schema = "page int, bits binary"
+    pages = target.mapInPandas(_target_pages, schema).repartition("page").mapInPandas(_merged_pages, schema).collect()
+    if not pages and target.filter("seq != ''").isEmpty():
+        raise ValueError(f"no target sequence at {path}")
+    return KM.KmerTable({r["page"]: bytes(r["bits"]) for r in pages})
 
 
-def coverage_udf(kmer_broadcast):
-    """A pandas UDF scoring reads against a broadcast k-mer array."""
+def coverage_udf(table_broadcast):
+    """A pandas UDF scoring reads against a broadcast k-mer table."""
     @F.pandas_udf("int")
     def covered(seq: pd.Series) -> pd.Series:
-        return KM.covered_bases(seq, kmer_broadcast.value)
+        return KM.covered_bases(seq, table_broadcast.value)
     return covered
 
 
@@ -185,43 +159,29 @@ def passes(covered: Column, length: Column) -> Column:
     return (covered >= F.lit(MIN_COVERED)) | (covered.cast("double") >= F.lit(MIN_FRACTION) * length)
 
 
-def target_fits(genomes: DataFrame, path: str = TARGET_PATH) -> bool:
-    """Whether the target is within the broadcast bound (measured by a Spark aggregate)."""
-    bases = target_sequence(genomes, path).agg(F.sum(F.length("seq"))).first()[0]
-    if not bases:
-        raise ValueError(f"no target sequence at {path}")
-    return bases <= MAX_TARGET_BASES
-
-
-def score_reads(reads: DataFrame, genomes: DataFrame, kmers: np.ndarray | None = None) -> DataFrame:
-    """Add ``length``, ``covered`` and ``passed`` to every read.
+def score_reads(reads: DataFrame, genomes: DataFrame, table: KM.KmerTable | None = None) -> DataFrame:
+    """Add ``length``, ``covered`` and ``passed`` to every read, where it lies.
 
-    Within the size bound the target's k-mers are broadcast and scoring is a
-    narrow map with no shuffle; beyond it :func:`score_reads_by_join` is used.
+    ``table`` is the target's, if it is known already.
     """
-    spark = reads.sparkSession
-    if kmers is None and not target_fits(genomes):
-        return score_reads_by_join(reads, genomes)
-    arr = kmers if kmers is not None else target_kmer_array(genomes)
-    bc = spark.sparkContext.broadcast(arr)
-    covered = coverage_udf(bc)(F.col("seq"))
-    scored = reads.withColumns({"length": F.length("seq").cast("int"), "covered": covered})
+    bc = reads.sparkSession.sparkContext.broadcast(table or target_table(genomes))
+    scored = reads.withColumns({"length": F.length("seq").cast("int"), "covered": coverage_udf(bc)(F.col("seq"))})
     return scored.withColumn("passed", passes(F.col("covered"), F.col("length")))
 
 
-def keep_target_reads(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataFrame:
+def keep_target_reads(reads: DataFrame, genomes: DataFrame, table=None) -> DataFrame:
     """Long single reads (mate 0) scored on both strands: ``..., length, covered, kept``."""
-    s = score_reads(reads.filter(F.col("mate") == 0), genomes, kmers)
+    s = score_reads(reads.filter(F.col("mate") == 0), genomes, table)
     return s.select("sheet_id", "sample_name", "read_idx", "length", "covered", F.col("passed").alias("kept"))
 
 
-def keep_target_pairs(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataFrame:
+def keep_target_pairs(reads: DataFrame, genomes: DataFrame, table=None) -> DataFrame:
     """Short pairs (mates 1 and 2): both kept when either mate passes.
 
     Scores are computed where the reads lie; only the small score rows are
     shuffled to bring mates together.
     """
-    s = score_reads(reads.filter(F.col("mate").isin(1, 2)), genomes, kmers)
+    s = score_reads(reads.filter(F.col("mate").isin(1, 2)), genomes, table)
     return s.groupBy("sheet_id", "sample_name", "read_idx").agg(
         F.max(F.when(F.col("mate") == 1, F.col("covered"))).alias("covered_1"),
         F.max(F.when(F.col("mate") == 2, F.col("covered"))).alias("covered_2"),
@@ -229,12 +189,11 @@ def keep_target_pairs(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataF
     )
 
 
-def kept_templates(reads: DataFrame, genomes: DataFrame, kmers=None) -> DataFrame:
+def kept_templates(reads: DataFrame, genomes: DataFrame, table=None) -> DataFrame:
     """``sheet_id, sample_name, read_idx, kept`` for every template, single or paired."""
-    if kmers is None and target_fits(genomes):
-        kmers = target_kmer_array(genomes)
-    single = keep_target_reads(reads, genomes, kmers).select("sheet_id", "sample_name", "read_idx", "kept")
-    pairs = keep_target_pairs(reads, genomes, kmers).select("sheet_id", "sample_name", "read_idx", "kept")
+    table = table or target_table(genomes)
+    single = keep_target_reads(reads, genomes, table).select("sheet_id", "sample_name", "read_idx", "kept")
+    pairs = keep_target_pairs(reads, genomes, table).select("sheet_id", "sample_name", "read_idx", "kept")
     return single.unionByName(pairs)
 
 
@@ -281,14 +240,14 @@ def sample_reads(rows: DataFrame, reads: DataFrame, alignments: DataFrame) -> Da
         .unionByName(paired).unionByName(single)
 
 
-def clean_samples(rows: DataFrame, offered: DataFrame, genomes: DataFrame, kmers=None) -> tuple[DataFrame, DataFrame]:
+def clean_samples(rows: DataFrame, offered: DataFrame, genomes: DataFrame, table=None) -> tuple[DataFrame, DataFrame]:
     """Per-sample outcome of cleaning and the template verdicts it rests on.
 
     Returns ``(outcome, templates)``. ``outcome`` has one row per sample of
     ``rows``: ``reads_in`` templates offered, ``reads_kept``, ``status`` and
     ``sheet_failed`` (some sample of the same sheet kept nothing).
     """
-    templates = kept_templates(offered, genomes, kmers)
+    templates = kept_templates(offered, genomes, table)
     return sample_outcomes(rows, templates), templates
 
 

@@ -33,7 +33,7 @@ def test_keyed_pseudonym_is_a_version_4_uuid(spark):
 def test_coverage_matches_plain_definition():
     rnd = random.Random(7)
     target = "".join(rnd.choice("ACGT") for _ in range(2000))
-    kms, kset = KM.target_kmers(target), KM.target_kmer_strings(target)
+    kms, kset = KM.KmerTable(KM.packed_pages(KM.target_pages([target]))), KM.target_kmer_strings(target)
     reads = []
     for _ in range(300):
         n = rnd.choice([0, 10, 14, 15, 16, 80, 151, 700])
@@ -53,7 +53,7 @@ def test_coverage_matches_plain_definition():
 def test_read_and_reverse_complement_score_alike():
     rnd = random.Random(3)
     target = "".join(rnd.choice("ACGT") for _ in range(1000))
-    kms = KM.target_kmers(target)
+    kms = KM.KmerTable(KM.packed_pages(KM.target_pages([target])))
     read = target[100:400]
     rc = read[::-1].translate(str.maketrans("ACGT", "TGCA"))
     assert KM.covered_bases(pd.Series([read, rc]), kms).tolist() == [300, 300]

@@ -87,25 +87,23 @@ def test_fastq_round_trip_is_exact_and_repeatable(spark):
     assert dig == {r["path"]: r["md5"] for r in first.collect()}
 
 
-def test_join_scorer_equals_broadcast_scorer(spark):
+def test_the_target_table_is_merged_from_parts(spark, monkeypatch):
     rnd = random.Random(19)
-    target = "".join(rnd.choice("ACGT") for _ in range(2500))
-    genomes = spark.createDataFrame([("reference/target.fasta", 0, "t", target)],
-                                    "path string, record_idx bigint, header string, seq string")
+    records = ["".join(rnd.choice("ACGTN") for _ in range(700)) for _ in range(6)]
+    genomes = spark.createDataFrame([("reference/target.fasta", i, "t", s) for i, s in enumerate(records)],
+                                    "path string, record_idx bigint, header string, seq string").repartition(4)
+    with monkeypatch.context() as patched:  # so that targets are cut into slices
+        patched.setattr(KM, "MAX_SLICE_BASES", 100)
+        table = RD.target_table(genomes)
     rows = []
     for i in range(120):
-        n = rnd.choice([5, 15, 40, 150, 900])
-        if i % 2 and n <= len(target):
-            p = rnd.randrange(len(target) - n + 1)
-            s = "".join(c if rnd.random() > 0.05 else rnd.choice("ACGTN") for c in target[p:p + n])
-        else:
-            s = "".join(rnd.choice("ACGT") for _ in range(n))
-        rows.append(("s", "x", i, 0, "n", s, "I" * n))
-    reads = spark.createDataFrame(rows, "sheet_id string, sample_name string, read_idx bigint, mate int, "
-                                        "name string, seq string, qual string")
-    by_join = {r["read_idx"]: r["covered"] for r in RD.score_reads_by_join(reads, genomes).collect()}
-    by_table = {r["read_idx"]: r["covered"] for r in RD.score_reads(reads, genomes).collect()}
-    assert by_join == by_table
+        record, n = rnd.choice(records), rnd.choice([5, 15, 40, 150, 600])
+        p = rnd.randrange(len(record) - n + 1)
+        s = "".join(c if rnd.random() > 0.05 else rnd.choice("ACGTN") for c in record[p:p + n])
+        rows.append((i, s if i % 2 else s[::-1].translate(str.maketrans("ACGT", "TGCA"))))
+    known = set().union(*(KM.target_kmer_strings(s) for s in records))
+    found = {r.i: r.covered for r in RD.score_reads(spark.createDataFrame(rows, "i int, seq string"), genomes, table).collect()}
+    assert found == {i: KM.covered_bases_slow(s, known) for i, s in rows} and max(found.values()) > 100
 
 
 def test_a_missing_target_is_an_error_and_all_its_records_count(spark):
