@@ -158,3 +158,20 @@ def target_kmer_strings(seq: str, k: int = K) -> set[str]:
             if set(w) <= set("ACGT"):
                 out.add(w)
     return out
+
+
+def window_codes(seq: bytes) -> np.ndarray:
+    """Codes of all clean windows of one sequence."""
+    codes, clean = _window_codes(np.frombuffer(seq, dtype=np.uint8))
+    return codes[clean]
+
+
+def target_windows(seq: str) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a target's clean windows on both strands in ascending order, and where each starts on the forward strand."""
+    forward = seq.encode("ascii", "replace")
+    codes, clean = _window_codes(np.frombuffer(forward, dtype=np.uint8))
+    back, back_clean = _window_codes(np.frombuffer(forward[::-1].translate(bytes.maketrans(b"ACGT", b"TGCA")), dtype=np.uint8))
+    every = np.concatenate([codes[clean], back[back_clean]])
+    places = np.concatenate([np.flatnonzero(clean), len(seq) - K - np.flatnonzero(back_clean)])
+    order = np.argsort(every, kind="stable")
+    return every[order], places[order]

@@ -36,6 +36,13 @@ def delivered(transfer_log: DataFrame) -> DataFrame:
         .select("sheet_id", "sample_name", "file_type").distinct().withColumn("_done", F.lit(True))
 
 
+def delivery_passes(files: DataFrame, transfer_log: DataFrame) -> DataFrame:
+    """``files`` with whether each was ``delivered``, and the first ``pass`` in which it was."""
+    key = ["sheet_id", "sample_name", "file_type"]
+    passes = transfer_log.filter((F.col("direction") == "upload") & F.col("ok")).groupBy(*key).agg(F.min("attempt").cast("int").alias("pass"))
+    return files.join(passes, key, "left").select(*key, F.col("pass").isNotNull().alias("delivered"), "pass")
+
+
 def resume_publish(rows: DataFrame, transfer_log: DataFrame) -> DataFrame:
     """Per sheet: files in total, delivered, pending, and whether the batch may be committed."""
     files = expected_files(rows).join(delivered(transfer_log), ["sheet_id", "sample_name", "file_type"], "left")

@@ -50,7 +50,7 @@ def detect_layout(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def sheet_info(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Readable sheets (header not null) with their layout."""
     headed = sheets.filter(F.col("header").isNotNull()).select(
-        "sheet_id", "base_dir", "organisation", "header"
+        "sheet_id", "base_dir", "organisation", "header", *(c for c in sheets.columns if c == "as_of")
     )
     return headed.join(detect_layout(sheets, sheet_rows), "sheet_id")
 

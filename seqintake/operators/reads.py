@@ -113,9 +113,9 @@ def alignments_to_single_reads(alignments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- target filter
 
-def target_sequence(genomes: DataFrame, path: str = TARGET_PATH) -> DataFrame:
-    """All records of the target file, one row each."""
-    return genomes.filter(F.col("path") == path).select("seq")
+def target_sequence(genomes: DataFrame, path: str | None = TARGET_PATH) -> DataFrame:
+    """All records of the target file, or of all files without a ``path``, one row each."""
+    return (genomes.filter(F.col("path") == path) if path else genomes).select("seq")
 
 
 def _target_pages(batches):
@@ -134,7 +134,7 @@ def _merged_pages(batches):
     yield pd.DataFrame({"page": list(pages), "bits": list(pages.values())})
 
 
-def target_table(genomes: DataFrame, path: str = TARGET_PATH) -> KM.KmerTable:
+def target_table(genomes: DataFrame, path: str | None = TARGET_PATH) -> KM.KmerTable:
     """The k-mers of all records at ``path``, from partial tables that tasks build and merge.
 
     Its size is bounded whatever the target's: at most 128 MiB, and little for a small one.

@@ -209,8 +209,12 @@ def _charset_rule(col: str, stage: int, k1: int, k2: int, applies: str) -> RowRu
     )
 
 
-def default_rules(as_of: str) -> RuleSet:
-    """The built-in rule set; ``as_of`` is the latest allowed collection date (``YYYY-MM-DD``)."""
+def default_rules(as_of: str | None) -> RuleSet:
+    """The built-in rule set; ``as_of`` is the latest allowed collection date (``YYYY-MM-DD``).
+
+    Without it every sheet has its own, in a column ``as_of`` of the sheets.
+    """
+    latest = f"TIMESTAMP_NTZ '{as_of} 00:00:00'" if as_of else "CAST(as_of AS TIMESTAMP_NTZ)"
     rows: list[RowRule] = []
     sheets: list[SheetRule] = []
 
@@ -251,7 +255,7 @@ def default_rules(as_of: str) -> RuleSet:
     rows.append(RowRule(
         name="check_date_range", stage=2, k1=field_k1("collection_date"), k2=K2["date_future"],
         column="collection_date", kind="date_future", applies=has_column("collection_date"),
-        fails=f"coalesce({DATE_SQL} > TIMESTAMP_NTZ '{as_of} 00:00:00', false)",
+        fails=f"coalesce({DATE_SQL} > {latest}, false)",
         message=sql_text("collection_date cannot be in the future"),
     ))
     sheets.append(SheetRule(

@@ -123,6 +123,16 @@ def check_required_columns(info: DataFrame) -> DataFrame:
         .withColumn("rule", F.lit("check_required_columns"))
 
 
+def check_file_columns(info: DataFrame) -> DataFrame:
+    """Sheets whose header names no read files: the columns that a pair of FASTQ files would need."""
+    needed = F.array(F.lit("fastq1"), F.lit("fastq2"))
+    missing = info.filter(~F.array_contains("header", "bam") & ~F.array_contains("header", "fastq")).select("sheet_id", F.posexplode(
+        F.filter(needed, lambda c: ~F.array_contains(F.col("header"), c))).alias("k2", "col"))
+    return _sheet_error(missing, 2, 0, F.col("k2") + len(REQUIRED_COLUMNS),
+                        F.concat(F.lit("column "), F.col("col"), F.lit(" missing from upload CSV"))) \
+        .withColumn("rule", F.lit("check_file_columns"))
+
+
 def allowed_columns(layout):
     base = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     return (
@@ -254,7 +264,7 @@ def rule_errors(p: Prepared, rules: RuleSet) -> DataFrame:
         evaluate_sheet_rules(p.rows, rules.sheet_rules))
 
 
-def collect_errors(inp: Inputs, as_of: str, rules: RuleSet | None = None, prepared: Prepared | None = None
+def collect_errors(inp: Inputs, as_of: str | None, rules: RuleSet | None = None, prepared: Prepared | None = None
                    ) -> DataFrame:
     """Every error of every rule for every sheet, ungated, numbered in reporting order.
 
@@ -269,6 +279,7 @@ def collect_errors(inp: Inputs, as_of: str, rules: RuleSet | None = None, prepar
         check_legacy_header(p.info),
         check_key_column(p.info),
         check_required_columns(p.info),
+        check_file_columns(p.info),
         check_unexpected_columns(p.info),
         rule_errors(p, rules),
         check_files(p.rows, inp.files),
@@ -311,7 +322,7 @@ def read_file_names(rows: DataFrame) -> DataFrame:
     )
 
 
-def validate_sheets(inp: Inputs, as_of: str, rules: RuleSet | None = None) -> DataFrame:
+def validate_sheets(inp: Inputs, as_of: str | None, rules: RuleSet | None = None) -> DataFrame:
     """Per sheet, either its samples with their read files or its first failing stage's errors.
 
     Columns: ``sheet_id, status, position, sample, files, error``.
@@ -360,7 +371,7 @@ def validation_documents(report: DataFrame) -> DataFrame:
     )
 
 
-def completed_rows(inp: Inputs, as_of: str, validated: DataFrame | None = None) -> DataFrame:
+def completed_rows(inp: Inputs, as_of: str | None, validated: DataFrame | None = None) -> DataFrame:
     """Prepared rows (cells as null when empty) of sheets that validate as completed."""
     validated = validated if validated is not None else validate_sheets(inp, as_of)
     done = validated.filter(F.col("status") == "completed").select("sheet_id").distinct()

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqintake.functions.kmers import KmerTable
 from seqintake.operators import delivery as D
 from seqintake.operators import identity as I
 from seqintake.operators import issued as IS
@@ -64,10 +65,10 @@ class Cleaning:
         return write_fastq(cleaned, folder, S.cleaned_file_name(), expected=expected)
 
 
-def clean(rows: DataFrame, reads: DataFrame, alignments: DataFrame, genomes: DataFrame) -> Cleaning:
-    """Score the reads of prepared ``rows`` of valid sheets against the target genome, once."""
+def clean(rows: DataFrame, reads: DataFrame, alignments: DataFrame, genomes: DataFrame, table: KmerTable | None = None) -> Cleaning:
+    """Score the reads of prepared ``rows`` of valid sheets, once, against the target genome or the one behind ``table``."""
     offered = RD.sample_reads(rows, reads, alignments)
-    templates = materialize(RD.kept_templates(offered, genomes), "templates")
+    templates = materialize(RD.kept_templates(offered, genomes, table), "templates")
     return Cleaning(rows, offered, templates, materialize(RD.sample_outcomes(rows, templates), "cleaning"))
 
 
@@ -158,7 +159,7 @@ def arrived_sheets(sheets: DataFrame, contents: DataFrame, t: Tables) -> V.Input
     return V.Inputs(described, rows, t.files, t.countries, t.subdivisions, t.permitted_tags, own.select("sheet_id"))
 
 
-def submit_arrivals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def submit_arrivals(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Take in sheet files in two successive runs over one store, by default a new one.
 
     The first run takes the sheets received before 2025, the second all of
@@ -171,11 +172,11 @@ def submit_arrivals(spark: SparkSession, tables_dir: str, root: str | None = Non
     for run, sheets in ((1, t.sheets.filter(early)), (2, t.sheets)):
         earlier = submitted_samples(spark, root).select("sheet_id").distinct()
         arrived = arrived_sheets(sheets.join(earlier, "sheet_id", "left_anti"), t.sheet_files, t)
-        submit(arrived, t.reads, t.alignments, t.genomes, batches, root, run)
+        submit(arrived, t.reads, t.alignments, t.genomes, batches, root, run, as_of)
     return submitted_samples(spark, root)
 
 
-def submit_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def submit_batches(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Submit every valid, cleaned sheet in one run over a store, by default a new one.
 
     Returns one row per sample: ``sheet_id, sample_name, anon_batch,
@@ -184,13 +185,13 @@ def submit_batches(spark: SparkSession, tables_dir: str, root: str | None = None
     """
     t = Tables(spark, tables_dir)
     root = root or run_dir(spark, "submission")
-    submit(inputs(t), t.reads, t.alignments, t.genomes, I.batch_ids(t.sheets), root, 1)
+    submit(inputs(t), t.reads, t.alignments, t.genomes, I.batch_ids(t.sheets), root, 1, as_of)
     return submitted_samples(spark, root).drop("run")
 
 
 # ---------------------------------------------------------------- outcome documents
 
-def decontaminate_sheets(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def decontaminate_sheets(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Validate and clean every sheet and write its outcome document.
 
     ``outcome`` is ``invalid`` (the document lists validation errors), ``failed``
@@ -200,8 +201,8 @@ def decontaminate_sheets(spark: SparkSession, tables_dir: str, root: str | None
     """
     t = Tables(spark, tables_dir)
     root = root or run_dir(spark, "decontaminated")
-    validated = materialize(V.validate_sheets(inputs(t), AS_OF), "validated")
-    rows = materialize(V.completed_rows(inputs(t), AS_OF, validated), "valid-rows")
+    validated = materialize(V.validate_sheets(inputs(t), as_of), "validated")
+    rows = materialize(V.completed_rows(inputs(t), as_of, validated), "valid-rows")
     cleaning = clean(rows, t.reads, t.alignments, t.genomes)
     names = materialize(I.pseudonyms(rows), "pseudonyms")
     files = cleaning.write(names, f"{root}/cleaned")
@@ -239,10 +240,10 @@ class Prepared:
     files: DataFrame
 
 
-def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
+def prepare(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Prepared:
     """Valid sheets with pseudonyms and cleaned files in a new folder."""
     t = Tables(spark, tables_dir)
-    rows = materialize(V.completed_rows(inputs(t), AS_OF), "submitted-rows")
+    rows = materialize(V.completed_rows(inputs(t), as_of), "submitted-rows")
     names = materialize(I.pseudonyms(rows), "pseudonyms")
     cleaning = clean(rows, t.reads, t.alignments, t.genomes)
     files = cleaning.write(names, join(run_dir(spark, "submission"), "cleaned"))
@@ -278,7 +279,7 @@ def attach_issued_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sheet_id", "sample_name", "digest", "anon_batch", F.col("guid").alias("anon_sample_name"))
 
 
-def submit_with_issued_ids(spark: SparkSession, tables_dir: str, root: str | None = None, bucket: str = "uploads") -> DataFrame:
+def submit_with_issued_ids(spark: SparkSession, tables_dir: str, root: str | None = None, bucket: str = "uploads", as_of: str = AS_OF) -> DataFrame:
     """Document cleaned sheets under the identifiers that the service issued, and report what holds others back.
 
     Below ``root`` (by default a new folder) it writes one document per
@@ -287,7 +288,7 @@ def submit_with_issued_ids(spark: SparkSession, tables_dir: str, root: str | Non
     """
     t = Tables(spark, tables_dir)
     root = root or run_dir(spark, "issued")
-    report = materialize(IS.issue_report(V.completed_rows(inputs(t), AS_OF), t.cleaned_files, t.id_replies), "issued")
+    report = materialize(IS.issue_report(V.completed_rows(inputs(t), as_of), t.cleaned_files, t.id_replies), "issued")
     rows = report.filter("submitted")
     names, batches, runs = rows.select("sheet_id", "sample_name", "anon_sample_name"), rows.select("sheet_id", "anon_batch").distinct(), I.number_runs(rows)
     digests = t.cleaned_files.withColumn("mate", F.element_at(F.create_map(*[F.lit(x) for pair in IS.MATES.items() for x in pair]), F.col("file_type")))

@@ -186,10 +186,10 @@ def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.na.fill("", subset=cols)
 
 
-def render_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def render_errors(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Violations of the cell rules as (rule, column, value), rendered to messages."""
     t = Tables(spark, tables_dir)
-    rules = default_rules(AS_OF).only("check_not_null", "check_charset", "check_enum", "check_suffix")
+    rules = default_rules(as_of).only("check_not_null", "check_charset", "check_enum", "check_suffix")
     p = V.prepare(inputs(t, lookups=False), lookups=False)
     kinds = [F.when(condition(r), F.struct(
         F.lit(r.column).alias("_column"), F.lit(r.kind).alias("_rule"), F.col(r.column).alias("_value")))
@@ -201,26 +201,26 @@ def render_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
                     render_message("_rule", "_column", "_value").alias("error"))
 
 
-def collect_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collect_errors(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Every rule's errors for every sheet, ungated, in reporting order."""
     t = Tables(spark, tables_dir)
-    e = V.collect_errors(inputs(t), AS_OF)
+    e = V.collect_errors(inputs(t), as_of)
     return e.select("sheet_id", "stage", F.col("position").cast("int").alias("position"),
                     "row_idx", "sample", "error")
 
 
-def gate_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gate_stages(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Only each sheet's first failing stage (and stage 1's first failing rule)."""
     t = Tables(spark, tables_dir)
-    g = V.gate_stages(V.collect_errors(inputs(t), AS_OF))
+    g = V.gate_stages(V.collect_errors(inputs(t), as_of))
     return g.select("sheet_id", "stage", F.col("position").cast("int").alias("position"),
                     "row_idx", "sample", "error")
 
 
-def validate_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_sheets(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """End-to-end validation: per sheet its samples and files, or its first failing stage's errors."""
     t = Tables(spark, tables_dir)
-    return V.validate_sheets(inputs(t), AS_OF)
+    return V.validate_sheets(inputs(t), as_of)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ SHEET_ERROR_ROW_RULES = {"check_not_null", "check_charset", "check_enum", "check
                          "check_duplicate_tags", "check_country"}
 
 
-def sheet_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sheet_errors(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Which sheets can be submitted, and what is wrong with the others.
 
     Core field rules with stage gating: a repeated sample name (stage 1)
@@ -240,7 +240,7 @@ def sheet_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     error.
     """
     t = Tables(spark, tables_dir)
-    rules = default_rules(AS_OF)
+    rules = default_rules(as_of)
     subset = RuleSet(
         [r for r in rules.row_rules if r.stage == 2 and r.name in SHEET_ERROR_ROW_RULES],
         [r for r in rules.sheet_rules if r.name in ("check_unique_keys", "check_single_platform")],
