@@ -104,12 +104,6 @@ def download_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.download_ledger(t.mappings, t.status_responses, t.transfer_log, t.files)
 
 
-def reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full results ledger with local and de-identified names."""
-    t = Tables(spark, tables_dir)
-    return R.reconcile_results(t.mappings, t.status_responses, t.transfer_log, t.files)
-
-
 def relabel_fasta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returned consensus genomes with local name and pseudonym in the first header."""
     t = Tables(spark, tables_dir)

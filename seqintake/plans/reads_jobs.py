@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqintake.operators import reads as RD
-from seqintake.operators import validation as V
 from seqintake.operators.layout import PAIRED_BAM, SINGLE_BAM, prepared_rows
-from seqintake.plans.validation_jobs import AS_OF, inputs
-from seqintake.session import materialize
+from seqintake.plans.submission_jobs import prepare
+from seqintake.session import run_dir
+from seqintake.sinks import stores
 from seqintake.tables import Tables
 
 
@@ -58,21 +58,19 @@ def renumber_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.renumber_reads(t.reads, RD.kept_templates(t.reads, t.genomes))
 
 
-def _cleaning(spark: SparkSession, tables_dir: str):
-    t = Tables(spark, tables_dir)
-    rows = materialize(V.completed_rows(inputs(t), AS_OF), "submitted-rows")
-    offered = RD.sample_reads(rows, t.reads, t.alignments)
-    return RD.clean_samples(rows, offered, t.genomes)
-
+def clean_sample_reads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Per sample of every valid sheet: templates offered, templates kept and the outcome.
 
-def clean_sample_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sample of every valid sheet: templates offered, templates kept and the outcome."""
-    outcome, _ = _cleaning(spark, tables_dir)
-    return outcome
+    The cleaned files go below ``root``, by default a new folder, and so does a
+    failure document for each sheet in which a sample kept no reads.
+    """
+    root = root or run_dir(spark, "cleaning")
+    p = prepare(spark, tables_dir, root)
+    stores.write_documents(RD.cleaning_failure_documents(p.rows, p.outcome, p.files), f"{root}/failures")
+    return p.outcome
 
 
-def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples left without target reads fail, and with them their whole sheet."""
-    outcome, _ = _cleaning(spark, tables_dir)
-    return outcome.select("sheet_id", "sample_name", F.col("reads_kept").alias("kept"),
-                          (F.col("status") == "failed").alias("failed"), "sheet_failed")
+def cleaning_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Samples left without target reads fail, and with them their whole sheet, which gets a failure document."""
+    return clean_sample_reads(spark, tables_dir, root).select(
+        "sheet_id", "sample_name", F.col("reads_kept").alias("kept"), (F.col("status") == "failed").alias("failed"), "sheet_failed")

@@ -240,13 +240,13 @@ class Prepared:
     files: DataFrame
 
 
-def prepare(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Prepared:
-    """Valid sheets with pseudonyms and cleaned files in a new folder."""
+def prepare(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: str = AS_OF) -> Prepared:
+    """Valid sheets with pseudonyms, and their cleaned files below ``root``, by default a new folder."""
     t = Tables(spark, tables_dir)
     rows = materialize(V.completed_rows(inputs(t), as_of), "submitted-rows")
     names = materialize(I.pseudonyms(rows), "pseudonyms")
     cleaning = clean(rows, t.reads, t.alignments, t.genomes)
-    files = cleaning.write(names, join(run_dir(spark, "submission"), "cleaned"))
+    files = cleaning.write(names, join(root or run_dir(spark, "submission"), "cleaned"))
     return Prepared(t, rows, names, I.number_runs(t.sheet_rows), I.batch_ids(t.sheets), I.upload_timestamp(t.sheets), cleaning.outcome, files)
 
 

@@ -21,6 +21,8 @@ from seqintake.operators.rules import (
     condition,
     render_message,
 )
+from seqintake.session import materialize, run_dir
+from seqintake.sinks import stores
 from seqintake.tables import Tables
 
 AS_OF = "2026-12-31"
@@ -217,10 +219,14 @@ def gate_stages(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Dat
                     "row_idx", "sample", "error")
 
 
-def validate_sheets(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """End-to-end validation: per sheet its samples and files, or its first failing stage's errors."""
-    t = Tables(spark, tables_dir)
-    return V.validate_sheets(inputs(t), as_of)
+def validate_sheets(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """End-to-end validation: per sheet its samples and files, or its first failing stage's errors.
+
+    One JSON document per sheet goes below ``root``, by default a new folder.
+    """
+    validated = materialize(V.validate_sheets(inputs(Tables(spark, tables_dir)), as_of), "validated")
+    stores.write_documents(V.validation_documents(V.validation_report(validated)), f"{root or run_dir(spark, 'validation')}/documents")
+    return validated
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
