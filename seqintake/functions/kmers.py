@@ -59,9 +59,6 @@ class KmerTable:
     def __init__(self, pages: dict[int, bytes]):
         self.pages, self._bits = pages, None
 
-    def __reduce__(self):
-        return KmerTable, (self.pages,)
-
     def holds(self, codes: np.ndarray) -> np.ndarray:
         if self._bits is None:
             size = 1 << (PAGE_BITS - 3)

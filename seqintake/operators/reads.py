@@ -147,11 +147,14 @@ def target_table(genomes: DataFrame, path: str | None = TARGET_PATH) -> KM.KmerT
     return KM.KmerTable({r["page"]: bytes(r["bits"]) for r in pages})
 
 
-def coverage_udf(table_broadcast):
-    """A pandas UDF scoring reads against a broadcast k-mer table."""
+def coverage_udf(pages_broadcast):
+    """A pandas UDF scoring reads against the k-mer table of broadcast pages."""
     @F.pandas_udf("int")
     def covered(seq: pd.Series) -> pd.Series:
-        return KM.covered_bases(seq, table_broadcast.value)
+        shared = pages_broadcast.value  # stays with the Python process, so its tasks unpack the table once
+        if "table" not in shared:
+            shared["table"] = KM.KmerTable(shared["pages"])
+        return KM.covered_bases(seq, shared["table"])
     return covered
 
 
@@ -164,7 +167,7 @@ def score_reads(reads: DataFrame, genomes: DataFrame, table: KM.KmerTable | None
 
     ``table`` is the target's, if it is known already.
     """
-    bc = reads.sparkSession.sparkContext.broadcast(table or target_table(genomes))
+    bc = reads.sparkSession.sparkContext.broadcast({"pages": (table or target_table(genomes)).pages})
     scored = reads.withColumns({"length": F.length("seq").cast("int"), "covered": coverage_udf(bc)(F.col("seq"))})
     return scored.withColumn("passed", passes(F.col("covered"), F.col("length")))
 
