@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqintake.functions.cells import normalise_cells
+from seqintake.operators import repairs
 from seqintake.operators import validation as V
 from seqintake.operators.layout import detect_layout as _detect_layout
 from seqintake.operators.rules import (
@@ -234,6 +235,29 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.validation_report(validate_sheets(spark, tables_dir))
 
 
+def repair_sheets(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """Correct the mechanical faults of rejected sheets and validate them again.
+
+    Lists every corrected cell and whether its sheet now passes. Below ``root``,
+    by default a new folder, ``sheets`` holds the corrected sheets as CSV and
+    ``errors`` what is still wrong with them. The original sheets stay as they are.
+    """
+    t = Tables(spark, tables_dir)
+    inp = inputs(t)
+    root = root or run_dir(spark, "repairs")
+    rejected = V.collect_errors(inp, as_of).select("sheet_id").distinct()
+    rows = materialize(repairs.repaired(t.sheet_rows.join(rejected, "sheet_id", "left_semi"), t.countries, t.subdivisions), "repaired-rows")
+    changes = repairs.changed_cells(rows)
+    touched = materialize(changes.select("sheet_id").distinct(), "repaired-sheets")
+    inp.sheets = t.sheets.join(touched, "sheet_id", "left_semi")
+    inp.sheet_rows = rows.drop("before").join(touched, "sheet_id", "left_semi")
+    stores.write_sheets(inp.sheets, inp.sheet_rows, f"{root}/sheets")
+    validated = materialize(V.validate_sheets(inp, as_of), "revalidated")
+    validated.filter("status = 'failure'").select("sheet_id", "position", "sample", "error").write.parquet(f"{root}/errors")
+    verdicts = validated.groupBy("sheet_id").agg(F.bool_and(F.col("status") == "completed").alias("passes"))
+    return changes.join(verdicts, "sheet_id")
+
+
 SHEET_ERROR_ROW_RULES = {"check_not_null", "check_charset", "check_enum", "check_date_range",
                          "check_duplicate_tags", "check_country"}
 

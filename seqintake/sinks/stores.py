@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seqintake.functions.cells import CELL_COLUMNS
 from seqintake.sinks.files import exists
 
 MAPPING_COLUMNS = ["local_batch", "local_run_number", "local_sample_name", "anon_batch", "anon_run_number",
                    "anon_sample_name"]
 
 
+SHEET_FILE_ROWS = 1 << 16
+
+
+def sheet_key() -> Column:
+    """The folder name of a sheet's outputs: a digest of its path, so that local folder names never appear."""
+    return F.substring(F.sha2("sheet_id", 256), 1, 32).alias("sheet_key")
+
+
 def write_documents(docs: DataFrame, root: str) -> DataFrame:
     """Write each ``(sheet_id, document)`` as its own JSON text file below ``root``.
 
@@ -21,11 +30,40 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
     sheet path, so local folder names never appear) and written by Spark's
     text writer. Returns ``docs``.
     """
-    keyed = docs.select(F.substring(F.sha2("sheet_id", 256), 1, 32).alias("sheet_key"), "document")
+    keyed = docs.select(sheet_key(), "document")
     keyed.repartition("sheet_key").write.mode("errorifexists").partitionBy("sheet_key").text(root)
     return docs
 
 
+def csv_line(values: Column) -> Column:
+    """An array of cells as one CSV line; null cells are empty."""
+    quoted = F.transform(values, lambda v: F.when(v.rlike('[",\\r\\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"')))
+                         .otherwise(F.coalesce(v, F.lit(""))))
+    line = F.array_join(quoted, ",")
+    return F.when(line == "", '""').otherwise(line)  # a blank line would not count as a row
+
+
+def write_sheets(sheets: DataFrame, rows: DataFrame, root: str) -> None:
+    """Write sheets as UTF-8 CSV files with their own headers, each in its own folder below ``root``.
+
+    ``sheets`` has ``sheet_id, header`` and ``rows`` the known cells and
+    ``other_cells``. A sheet of over ``SHEET_FILE_ROWS`` rows can get several
+    files, of which only the first has the header; joined by name they are the
+    sheet. ``root`` must not exist yet.
+    """
+    other = F.coalesce("other_cells", F.array().cast(rows.schema["other_cells"].dataType))
+    known = F.create_map(*[part for c in CELL_COLUMNS for part in (F.lit(c), F.col(c))])
+    named = lambda name: F.coalesce(known[name], F.get(F.filter(other, lambda o: o["column"] == name), F.lit(0))["value"])
+    surplus = F.transform(F.filter(other, lambda o: o["column"].isNull()), lambda o: o["value"])
+    lines = rows.join(sheets.select("sheet_id", "header"), "sheet_id") \
+        .select("sheet_id", "row_idx", csv_line(F.concat(F.transform("header", named), surplus)).alias("line"))
+    headers = sheets.select("sheet_id", F.lit(-1).cast("long").alias("row_idx"), csv_line(F.col("header")).alias("line"))
+    part = F.floor(F.greatest("row_idx", F.lit(0)) / SHEET_FILE_ROWS)
+    headers.unionByName(lines).select(sheet_key(), part.alias("part"), "row_idx", "line") \
+        .repartitionByRange("sheet_key", "part").sortWithinPartitions("sheet_key", "row_idx") \
+        .select("sheet_key", "line").write.mode("errorifexists").partitionBy("sheet_key").text(root)
+
+
 def _under(path: str, root: str | None) -> bool:
     if not root:
         return False
