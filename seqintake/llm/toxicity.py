@@ -61,13 +61,18 @@ def _languages(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.max(hits, axis=0) > 0, np.argmax(hits, axis=0), -1)
 
 
-def _responses(projected: np.ndarray) -> np.ndarray:
-    """Responses of all filters at every word, from the words' products with all filter parts."""
+def _responses(projected: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Responses of all filters at every word, from the words' products with all filter parts.
+
+    ``left`` counts the words from each one to the end of its text; a filter
+    that reaches further sees nothing there.
+    """
     out, at = [], 0
     for span in SPANS:
         total = projected[:, at:at + FILTERS].copy()
         for j in range(1, span):
-            total[:-j] += projected[j:, at + j * FILTERS:at + (j + 1) * FILTERS]
+            part = projected[j:, at + j * FILTERS:at + (j + 1) * FILTERS]
+            np.add(total[:-j], part, out=total[:-j], where=(left[:-j] > j)[:, None])
         out.append(total)
         at += span * FILTERS
     return np.concatenate(out, axis=1)
@@ -94,19 +99,14 @@ class Network:
         """Scores before the logistic function."""
         _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         parts = self.rows[rows[first]].mean(axis=1) @ self.filters if len(first) else np.zeros((0, self.filters.shape[1]), np.float32)
+        left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(word))
         best = np.full((len(bounds) - 1, len(self.bias)), 0, np.float32)
         for at in range(0, len(word), PIECE_WORDS):
             end = min(at + PIECE_WORDS, len(word))
             more = min(end + max(SPANS) - 1, len(word))
             docs = np.arange(np.searchsorted(bounds, at, "right") - 1, np.searchsorted(bounds, end, "left"))
             docs = docs[np.diff(bounds)[docs] > 0]
-            responses = _responses(parts[word[at:more]])[:end - at] + self.bias
-            column = 0
-            for span in SPANS:  # a filter must not read into the next text
-                for back in range(1, span):
-                    cut = bounds[1:][docs] - back - at
-                    responses[cut[(cut >= 0) & (cut < end - at)], column:column + FILTERS] = 0
-                column += FILTERS
+            responses = _responses(parts[word[at:more]], left[at:more])[:end - at] + self.bias
             found = np.maximum.reduceat(responses, np.maximum(bounds[docs] - at, 0))
             best[docs] = np.maximum(best[docs], found)
         return best @ self.weights + self.offset
@@ -150,11 +150,10 @@ def trained(texts: pa.Array, toxic: np.ndarray, seed: int = 3) -> Network:
         chosen = np.concatenate([rng.choice(p, BATCH // 2) for p in pools])
         wanted = np.repeat([0.0, 1.0], BATCH // 2)
         used = [rows[bounds[d]:bounds[d + 1]] for d in chosen]
-        vectors = [net.rows[u].mean(axis=1) for u in used]
+        vectors = [net.rows[u].mean(axis=1) if len(u) else np.zeros((1, WIDTH), np.float32) for u in used]
         places, best = [], []
         for x in vectors:
-            padded = np.concatenate([x, np.zeros((max(SPANS) - 1, WIDTH), np.float32)])
-            responses = _responses(padded @ net.filters)[:max(1, len(x))] + net.bias
+            responses = _responses(x @ net.filters, np.arange(len(x), 0, -1)) + net.bias
             places.append(responses.argmax(axis=0))
             best.append(responses.max(axis=0))
         best = np.maximum(np.array(best), 0)
@@ -169,7 +168,7 @@ def trained(texts: pa.Array, toxic: np.ndarray, seed: int = 3) -> Network:
                 for j in range(span):
                     part = slice(at + j * FILTERS, at + (j + 1) * FILTERS)
                     where, push = place[column:column + FILTERS] + j, g[column:column + FILTERS]
-                    inside = where < len(x)
+                    inside = where < len(u)
                     steps[0][:, part][:, inside] += (x[where[inside]] * push[inside, None]).T
                     touched.append(u[where[inside]].ravel())
                     pushes.append(np.repeat(push[inside, None] * net.filters[:, part].T[inside] / u.shape[1], u.shape[1], axis=0))
