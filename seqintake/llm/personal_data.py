@@ -6,10 +6,11 @@ patterns propose further candidates: passwords and keys, phone numbers without
 a country code, identity numbers and spelled-out addresses.
 
 On every candidate several labelers vote: strict shapes (regular expressions),
-known names (gazetteers) and cue words in the text before it. No single one is
-reliable. Expectation-maximisation estimates from their agreement how far each
-can be trusted, and a logistic classifier of votes, kind and length is then
-trained on the resulting probabilities. Candidates that it accepts count too.
+known names (gazetteers) and words before it that speak for or against personal
+data. No single one is reliable. Expectation-maximisation estimates from their
+agreement how far each can be trusted for each kind, and a logistic classifier
+of votes, kind and length is then trained on the resulting probabilities.
+Candidates that it accepts count too.
 
 All work on texts is Spark SQL. Python sees only how often each pattern of
 votes occurs, a table whose size the number of labelers bounds.
@@ -46,6 +47,7 @@ LOOSE_KIND = """CASE WHEN found RLIKE '^[0-9]{3}-[0-9]{2}-[0-9]{4}$' THEN 'ident
 DOMAINS = "com org net edu gov io de fr es uk eu info".split()
 CUES = ("mail call phone tel telephone fax mobile contact reach card visa credit account password login "
         "user key token server address ip host ssn identity id").split()
+OTHER_CUES = "order invoice version release build part item model serial ref reference isbn sku ticket example sample".split()
 CUE_REACH = 40
 
 LABELERS = {
@@ -57,6 +59,7 @@ LABELERS = {
         WHEN kind = 'secret' THEN lower(regexp_extract(found, '^([A-Za-z_-]+)', 1)) IN ({', '.join(map(repr, KEYS))})
         WHEN kind = 'card' THEN found RLIKE '^(4|5[1-5]|2[2-7]|3[47]|6)' ELSE NOT found RLIKE '^0' END""",
     "context": rf"before RLIKE '(?i)\\b({'|'.join(CUES)})\\b[^.!?]*$'",
+    "no_other_meaning": rf"NOT before RLIKE '(?i)\\b({'|'.join(OTHER_CUES)})\\b[^.!?]*$'",
     "alone": "NOT before RLIKE '[A-Za-z0-9_]$'",
     "varied": "length(regexp_replace(found, '[^0-9A-Za-z]', '')) > 2 * (length(found) - length(trim(TRAILING right(found, 1) FROM found)))",
 }
@@ -102,26 +105,33 @@ def candidates(documents: DataFrame) -> DataFrame:
             .withColumn("loose", F.expr(clear)).drop("body"))
 
 
+def _inside(share: float) -> float:
+    """``share``, kept off 0 and 1, which would leave no doubt."""
+    return min(0.99, max(0.01, share))
+
+
 def reliabilities(counts: dict[tuple[int, ...], float], rounds: int = 100) -> dict[tuple[int, ...], float]:
     """The probability that each pattern of votes means a true span, by expectation-maximisation.
 
     Labelers are taken to err independently, each at its own rates for true and
-    false spans. Starts from the share of votes in favour.
+    false spans. Starts from the share of votes in favour. Labelers that always
+    vote alike can't tell spans apart and count in that start only.
     """
     belief = {v: (sum(v) + 0.5) / (len(v) + 1) for v in counts}
     total = sum(counts.values())
+    telling = [i for i in range(len(next(iter(counts)))) if len({v[i] for v in counts}) > 1]
     for _ in range(rounds):
         true = sum(n * belief[v] for v, n in counts.items())
-        prior = (true + 1) / (total + 2)
+        prior = _inside(true / total)
         rates = []
-        for i in range(len(next(iter(counts)))):
+        for i in telling:
             yes = sum(n * belief[v] for v, n in counts.items() if v[i])
             no = sum(n * (1 - belief[v]) for v, n in counts.items() if v[i])
-            rates.append(((yes + 4) / (true + 5), (no + 1) / (total - true + 5)))  # labelers are right more often than not
+            rates.append((_inside(yes / true), _inside(no / (total - true))))
         for v in counts:
             odds = math.log(prior / (1 - prior)) + sum(
-                math.log(p / q) if vote else math.log((1 - p) / (1 - q)) for vote, (p, q) in zip(v, rates))
-            belief[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+                math.log(p / q) if v[i] else math.log((1 - p) / (1 - q)) for i, (p, q) in zip(telling, rates))
+            belief[v] = 1 / (1 + math.exp(-max(-20.0, min(20.0, odds))))
     return belief
 
 
@@ -151,13 +161,16 @@ def fit(found: DataFrame) -> list[float]:
     counts = spans.select("kind", F.expr(LONG).cast("int").alias("long"), *votes).groupBy("kind", "long", *LABELERS).count().collect()
     if not counts:
         return [0.0] * (len(LABELERS) + len(KINDS) + 2)
-    by_votes: dict[tuple[int, ...], float] = {}
+    by_kind: dict[str, dict[tuple[int, ...], float]] = {}
     for row in counts:
+        of_kind = by_kind.setdefault(row.kind, {})
         votes = tuple(row[name] for name in LABELERS)
-        by_votes[votes] = by_votes.get(votes, 0) + row["count"]
-    belief = reliabilities(by_votes)
+        of_kind[votes] = of_kind.get(votes, 0) + row["count"]
+    belief = {kind: reliabilities(of_kind) for kind, of_kind in by_kind.items()}
+    # Kinds weigh alike, or the frequent ones would drown what tells in rare ones.
     return classifier([((*(row[name] for name in LABELERS), *(float(row.kind == k) for k in KINDS), row.long),
-                        belief[tuple(row[name] for name in LABELERS)], row["count"]) for row in counts])
+                        belief[row.kind][tuple(row[name] for name in LABELERS)], row["count"] / sum(by_kind[row.kind].values()))
+                       for row in counts])
 
 
 def accepted(found: DataFrame, weights: Sequence[float]) -> DataFrame:
