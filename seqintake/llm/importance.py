@@ -12,7 +12,7 @@ are averaged over a document, because sums would only measure its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,16 +101,23 @@ def nth_largest(keys: DataFrame, column: str, n: int, bins: int = 4096) -> float
     return low
 
 
-def resampler(documents: DataFrame, labels: DataFrame):
+def _unused(name: str, columns: Sequence[str]) -> str:
+    while name.lower() in (c.lower() for c in columns):
+        name += "_"
+    return name
+
+
+def resampler(documents: DataFrame, labels: DataFrame, share: float | None = None, sharpness: float = SHARPNESS):
     """Fits the models and returns a function that draws the accepted rows of ``documents``.
 
     ``documents`` has ``doc_id, text`` and any other columns; ``labels`` has
     ``doc_id, quality`` (1 good, 0 bad). Of up to ``LABELLED_ROWS`` labelled rows
     one half models good text, the other sets the level that parts good from
-    bad; the raw model counts all documents. As many documents are drawn as
-    score above that level. Without good
-    labels all documents with words are drawn. Texts without words never are.
-    Rows that repeat an id and text are drawn together.
+    bad; the raw model counts all documents. ``share`` of the documents with
+    words are drawn, by default as many as score above that level. The lower
+    ``sharpness``, the more the noise decides; the default draws few documents
+    far below the level. Without good labels all documents with words are drawn.
+    Texts without words never are. Rows that repeat an id and text are drawn together.
     """
     sample = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").dropDuplicates(["doc_id"]) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS).select("doc_id", "quality")
@@ -122,14 +129,19 @@ def resampler(documents: DataFrame, labels: DataFrame):
     known = weighed(labelled.filter(half == 1), ratios).filter("log_ratio IS NOT NULL").select("log_ratio", "quality").toPandas()
     level = threshold(known["log_ratio"].to_numpy(), known["quality"].to_numpy() == 1)
 
-    def draw(frame: DataFrame, keep: list[str]) -> DataFrame:
+    def draw(frame: DataFrame, keep: list[str], ratio: str, key: str) -> DataFrame:
         uniform = (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-        return (weighed(frame, ratios).filter("log_ratio IS NOT NULL")
-                .withColumn("drawn_at", F.col("log_ratio") * SHARPNESS - F.log(-F.log(uniform))).select(*keep, "log_ratio", "drawn_at"))
+        return (weighed(frame, ratios, ratio).filter(F.col(ratio).isNotNull())
+                .withColumn(key, F.col(ratio) * sharpness - F.log(-F.log(uniform))).select(*keep, ratio, key))
+
+    def drawn(frame: DataFrame) -> DataFrame:
+        ratio, key = _unused("log_ratio", frame.columns), _unused("drawn_at", frame.columns)
+        return draw(frame, frame.columns, ratio, key).filter(F.col(key) >= last).select(*frame.columns)
 
-    scores = checkpointed(draw(texts, ["doc_id"]))
-    last = nth_largest(scores, "drawn_at", scores.filter(F.col("log_ratio") >= level).count())
-    return scores.filter(F.col("drawn_at") >= last), lambda frame: draw(frame, frame.columns).filter(F.col("drawn_at") >= last).select(*frame.columns)
+    scores = checkpointed(draw(texts, ["doc_id"], "log_ratio", "drawn_at"))
+    wanted = scores.filter(F.col("log_ratio") >= level).count() if share is None else round(share * scores.count())
+    last = nth_largest(scores, "drawn_at", wanted)
+    return scores.filter(F.col("drawn_at") >= last), drawn
 
 
 def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
