@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from seqintake.llm.frames import checkpointed, table
 
 DAMPING = 0.85
-ROUNDS = 8
+SETTLED = 1e-3  # share of the starting scores that may still be on its way
+ROUNDS_AT_ONCE = 4
+HOT_SHARE = 1000  # a host with more than a thousandth of all pages is hot, so there are at most as many
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,27 +64,30 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("host", "linked").agg(F.count("*").alias("links")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``host, trust, distrust`` after ``rounds`` of propagation from ``host, trust, distrust`` seeds.
+def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``host, trust, distrust`` after propagation from ``host, trust, distrust`` seeds.
 
-    Hosts that neither reaches have no row.
+    Every round passes on what arrived in the last one, less the damping, until
+    next to nothing moves. Hosts that neither reaches have no row.
     """
     edges = links.select(F.lit("trust").alias("kind"), F.col("host").alias("giver"), F.col("linked").alias("taker"), "links") \
         .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("linked").alias("giver"), F.col("host").alias("taker"), "links"))
     totals = edges.groupBy("kind", "giver").agg(F.sum("links").alias("all_links"))
     edges = checkpointed(edges.join(totals, ["kind", "giver"])
                          .select("kind", "giver", "taker", (F.col("links") / F.col("all_links") * DAMPING).alias("part")))
-    start = checkpointed(seeds.select("host", F.explode(F.create_map(
-        F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double"))).alias("kind", "score"))
-        .filter("score > 0"))
-    scores = start
-    again = start.withColumn("score", F.col("score") * (1 - DAMPING))
-    for number in range(rounds):
-        passed = (edges.join(scores.withColumnRenamed("host", "giver"), ["kind", "giver"])
-                  .select(F.col("taker").alias("host"), "kind", (F.col("score") * F.col("part")).alias("score")))
-        scores = passed.unionByName(again).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if number % 4 == 3:
-            scores = checkpointed(scores)
+    given = F.create_map(F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double"))
+    scores = checkpointed(seeds.select("host", F.explode(given).alias("kind", "moving")).filter("moving > 0")
+                          .withColumn("score", F.col("moving") * (1 - DAMPING)))
+    moving = lambda: scores.agg(F.sum("moving")).first()[0] or 0.0
+    enough = SETTLED * moving()
+    while moving() > enough:
+        for _ in range(ROUNDS_AT_ONCE):
+            passed = (edges.join(scores.filter("moving > 0").select(F.col("host").alias("giver"), "kind", "moving"), ["kind", "giver"])
+                      .select(F.col("taker").alias("host"), "kind", (F.col("moving") * F.col("part")).alias("moving")))
+            scores = (passed.withColumn("score", F.col("moving") * (1 - DAMPING))
+                      .unionByName(scores.withColumn("moving", F.lit(0.0)))
+                      .groupBy("host", "kind").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score")))
+        scores = checkpointed(scores)
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
@@ -99,10 +104,15 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     part = lambda ruling: F.avg(F.when(F.col("ruling") == ruling, 1.0).otherwise(0.0))
     seeds = checkpointed(placed.filter("host != ''").groupBy("host").agg(
         part("allow").alias("trust"), part("block").alias("distrust"), F.count("*").alias("pages")))
-    hosts = (spread(host_links(placed), seeds).join(seeds.select("host", "pages"), "host")
-             .select("host", "trust", "distrust",
-                     (F.col("distrust") > F.col("trust") * (1 + 1 / F.col("pages"))).alias("bad")))
-    return (placed.drop("html").join(hosts, "host", "left")
+    hosts = checkpointed(spread(host_links(placed), seeds).join(seeds.select("host", "pages"), "host").select(
+        "host", "trust", "distrust", "pages", (F.col("distrust") > F.col("trust") * (1 + 1 / F.col("pages"))).alias("bad")))
+    hot = F.col("pages") * HOT_SHARE > (seeds.agg(F.sum("pages")).first()[0] or 0)
+    no_host = F.struct(F.lit("").alias("host"), *(F.lit(None).cast(hosts.schema[c].dataType).alias(c) for c in hosts.columns[1:]))
+    few = F.broadcast(hosts.filter(hot).unionByName(placed.sparkSession.range(1).select(no_host.alias("row")).select("row.*")))
+    placed = placed.drop("html")
+    scored = placed.join(few, "host").unionByName(
+        placed.join(few.select("host"), "host", "left_anti").join(hosts.filter(~hot), "host", "left"))
+    return (scored
             .select("page_id", "host", "path", "rule",
                     F.coalesce("ruling", F.when(F.col("bad"), "block"), F.lit("allow")).alias("verdict"),
                     F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust")))

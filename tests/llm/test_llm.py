@@ -144,6 +144,16 @@ def test_blanking_leaves_columns_of_any_name_alone(spark):
     assert clean.columns == docs.columns and [tuple(r) for r in clean.collect()] == [("mine", "[EMAIL]", "x", 7, None)]
 
 
+def test_spans_that_labelers_doubt_are_turned_down(spark):
+    # The passwords and numbers are made up for the test.
+    rows = [f"login password=ab{i}cd{i}ef9 now" for i in range(30)] + [f"so the secret: nothing{'abc'[i % 3]} here" for i in range(20)] \
+        + [f"call me on 415-555-{1000 + i} today" for i in range(30)] + [f"see order 015-555-{1000 + i} today" for i in range(20)]
+    found = personal_data.candidates(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string"))
+    assert all(len(r.loose) == 1 for r in found.collect())
+    kept = {r.doc_id for r in personal_data.accepted(found, personal_data.fit(found)).collect() if r.loose}
+    assert kept == {*range(30), *range(50, 80)}
+
+
 def test_long_secrets_are_blanked_whole(spark):
     # The keys and the address in them are made up for the test.
     long = "k3Y-" * 150
@@ -165,6 +175,29 @@ def test_longest_rule_wins_and_distrust_flows_against_links(spark):
     assert {i: r.verdict for i, r in found.items()} == {1: "allow", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
 
 
+def test_scores_of_hosts_converge(spark):
+    draw = random.Random(7)
+    links = {(f"h{i}", f"h{i + 1}"): 1 for i in range(20)}
+    for _ in range(40):
+        a, b = draw.sample(range(30, 50), 2)
+        links[f"h{a}", f"h{b}"] = draw.randrange(1, 4)
+    seeds = {"h0": (1.0, 0.0), "h20": (0.0, 0.5), "h31": (0.3, 0.7), "h40": (0.0, 1.0)}
+    names = sorted({h for pair in links for h in pair} | set(seeds))
+    weight = np.zeros((len(names), len(names)))
+    for (a, b), n in links.items():
+        weight[names.index(a), names.index(b)] = n
+    start = np.array([seeds.get(h, (0, 0)) for h in names], float)
+    expected = []
+    for side, flow in enumerate((weight, weight.T)):
+        share = flow / np.maximum(1, flow.sum(axis=1, keepdims=True))
+        expected.append(np.linalg.solve(np.eye(len(names)) - link_trust.DAMPING * share.T, (1 - link_trust.DAMPING) * start[:, side]))
+    found = {r.host: (r.trust, r.distrust) for r in link_trust.spread(
+        spark.createDataFrame([(*pair, n) for pair, n in links.items()], "host string, linked string, links long"),
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double")).collect()}
+    assert np.allclose([found.get(h, (0, 0)) for h in names], np.array(expected).T, atol=4 * link_trust.SETTLED)
+    assert found["h20"][0] > 0.004
+
+
 def test_mix_meets_targets_within_a_document(spark):
     draw = random.Random(4)
     rows = [(i, "w " * draw.randrange(40), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(900)] + [(901, None, "b")]
@@ -189,6 +222,41 @@ def test_resampling_keeps_good_text(spark):
     assert not any(i % 5 == 0 for i in kept) and len(kept) >= 0.97 * 320
 
 
+def test_draws_are_a_gumbel_top_k(spark):
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choice("abcdefgh") * 3 for _ in range(30)), i, "mine") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, log_ratio long, drawn_at string")
+    labels = spark.createDataFrame([(i, int("aaa" in rows[i][1][:40])) for i in range(300)], "doc_id long, quality int")
+    everyone = {r.doc_id: r for r in importance.resampler(docs, labels, share=1.0, sharpness=2.0)[0].collect()}
+    assert len(everyone) == 300
+    noise = np.array([r.drawn_at - 2.0 * r.log_ratio for r in everyone.values()])
+    assert abs(noise.mean() - np.euler_gamma) < 0.25 and abs(noise.var() - np.pi ** 2 / 6) < 0.6
+    scores, drawn = importance.resampler(docs, labels, share=0.2, sharpness=2.0)
+    best = sorted(everyone, key=lambda i: -everyone[i].drawn_at)[:60]
+    assert {r.doc_id for r in scores.collect()} == set(best)
+    assert sorted(tuple(r) for r in drawn(docs).collect()) == sorted(rows[i] for i in best)  # columns of the same names stay
+
+
+def test_texts_score_alike_alone_and_together(monkeypatch):
+    monkeypatch.setattr(toxicity, "PIECE_WORDS", 7)
+    rng = np.random.default_rng(2)
+    network = toxicity.Network.fresh(rng, np.ones(1 << toxicity.ROW_BITS, bool))
+    network.bias[:] = rng.normal(0, 0.1, len(network.bias))
+    texts = [" ".join(f"w{rng.integers(50)}" for _ in range(n)) for n in [1, 2, 0, 3, 1, 40, 2, 0, 9]]
+    expected = []
+    for text in texts:
+        words = network.rows[toxicity._words(pa.array([text]))[1]].mean(axis=1) if text else []
+        best, column, at = np.zeros(len(network.bias)), 0, 0
+        for span in toxicity.SPANS:
+            for f in range(toxicity.FILTERS):
+                for p in range(len(words)):
+                    value = sum(words[p + j] @ network.filters[:, at + j * toxicity.FILTERS + f] for j in range(span) if p + j < len(words))
+                    best[column + f] = max(best[column + f], value + network.bias[column + f])
+            column, at = column + toxicity.FILTERS, at + span * toxicity.FILTERS
+        expected.append(best @ network.weights)
+    assert np.allclose(network.logits(*toxicity._words(pa.array(texts))), expected, atol=1e-4)
+
+
 def test_toxic_words_are_learnt_for_unseen_texts(monkeypatch):
     monkeypatch.setattr(toxicity, "STEPS", 150)
     draw = random.Random(6)
