@@ -1,13 +1,17 @@
 """Each operator against a brute-force version or a round trip, on small rows made up here."""
 
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seqintake.llm import (
     bitsliced, byte_bpe, cross_polytope, importance, jaccard_join, link_trust, mixing, personal_data, toxicity, warc)
+from seqintake.llm.frames import checkpointed
 
 DOCS = "doc_id long, text string, source string"
 
@@ -271,3 +275,16 @@ def test_toxic_words_are_learnt_for_unseen_texts(monkeypatch):
     unseen, toxic = texts(200)
     assert ((network.scores(unseen) >= 0.5) == toxic).mean() > 0.9
     assert (network.scores(pa.array([None, "", " "], pa.string())) < 0.5).all()
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(d) for d in disk.localDirsString()]
+    files = lambda: {p for d in folders for p in d.rglob("shuffle_*.data")}
+    before = files()
+    counts = checkpointed(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count())
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert counts.agg(F.sum("count")).first()[0] == 1000
