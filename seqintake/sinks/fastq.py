@@ -4,8 +4,9 @@ A file is written in two distributed steps so that no task holds a whole
 sample, however many reads it has:
 
 1. reads are hash-partitioned by (file, chunk of ``read_idx``), sorted, and
-   each chunk is compressed as its own gzip member into a part file;
-2. per file, the parts are concatenated in chunk order (a byte copy, no
+   each chunk is compressed as its own gzip member; a task appends its members
+   to one part file, so many small samples don't make many small parts;
+2. per file, the members are concatenated in chunk order (a byte copy, no
    recompression) under a temporary name, digested on the way, and renamed.
 
 A concatenation of gzip members is itself a valid gzip file. Chunk borders
@@ -18,12 +19,18 @@ from __future__ import annotations
 import gzip
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqintake.session import materialize
 from seqintake.sinks.files import COPY_BLOCK, join, resolve
 
 KEY = ["sheet_id", "sample_name", "mate"]
@@ -31,8 +38,11 @@ CHUNK_READS = 50_000
 GZIP_LEVEL = 6
 NO_RECORDS = gzip.compress(b"", mtime=0)
 
+CHUNK = [*KEY, "file_name", "chunk"]
 PART_SCHEMA = ("sheet_id string, sample_name string, mate int, file_name string, chunk long, "
-               "part string, n_records long")
+               "part string, start long, length long, n_records long")
+PART_TYPES = pa.schema([("sheet_id", pa.string()), ("sample_name", pa.string()), ("mate", pa.int32()), ("file_name", pa.string()),
+                        ("chunk", pa.int64()), ("part", pa.string()), ("start", pa.int64()), ("length", pa.int64()), ("n_records", pa.int64())])
 FILE_SCHEMA = ("sheet_id string, sample_name string, mate int, path string, n_records long, n_bytes long, "
                "md5 string, sha256 string, started_at timestamp, completed_at timestamp")
 
@@ -43,93 +53,107 @@ def default_file_name():
     return F.concat(F.substring(F.sha2(key, 256), 1, 32), F.lit(".fastq.gz"))
 
 
-def _records(pdf: pd.DataFrame) -> bytes:
-    text = "@" + pdf["name"] + "\n" + pdf["seq"] + "\n+\n" + pdf["qual"] + "\n"
-    return "".join(text.tolist()).encode("utf-8")
+def _texts(batch: pa.RecordBatch) -> tuple[memoryview, np.ndarray]:
+    """The FASTQ text of all reads of ``batch``, and where each read's begins and the last one's ends."""
+    name, seq, qual = (batch[c].cast(pa.large_string()) for c in ("name", "seq", "qual"))
+    at, end, plus, none = (pa.scalar(x, pa.large_string()) for x in ("@", "\n", "\n+\n", ""))
+    text = pc.binary_join_element_wise(at, name, end, seq, plus, qual, end, none)
+    if text.null_count:
+        raise ValueError("a read lacks its name, bases or qualities")
+    return memoryview(text.buffers()[2]), np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
+
+
+def _runs(batch: pa.RecordBatch) -> list[int]:
+    """Where each run of rows of one chunk begins, and where the last one ends."""
+    changes = np.zeros(len(batch) - 1, bool)
+    for name in CHUNK:
+        codes = batch[name].dictionary_encode("encode").indices.to_numpy()
+        changes |= codes[1:] != codes[:-1]
+    return [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
 
 
 def _part_writer(parts_root: str):
-    fs, root = resolve(parts_root)
-
-    def write(batches):
-        current = None
-        done = []
-
-        def open_part(key):
-            name = f"{root}/{hashlib.sha1(key[3].encode()).hexdigest()}/{key[4]:012d}.gz"
-            fs.create_dir(name.rsplit("/", 1)[0], recursive=True)
-            tmp = f"{name}.tmp-{uuid.uuid4().hex}"
-            stream = fs.open_output_stream(tmp, compression=None)
-            gz = gzip.GzipFile(filename="", mode="wb", fileobj=stream, mtime=0, compresslevel=GZIP_LEVEL)
-            return {"key": key, "name": name, "tmp": tmp, "stream": stream, "gz": gz, "count": 0}
-
-        def close(part):
-            part["gz"].close()
-            part["stream"].close()
-            fs.move(part["tmp"], part["name"])
-            done.append((*part["key"], part["name"], part["count"]))
-
-        for pdf in batches:
-            if pdf.empty:
+    """Compresses each chunk as a gzip member; all those of a task go to one file."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = resolve(parts_root)
+        part, stream, gz, done = f"{root}/{uuid.uuid4().hex}.gz", None, None, []
+
+        def close() -> None:
+            gz.close()
+            done[-1]["length"] = stream.tell() - done[-1]["start"]
+
+        for batch in batches:
+            if not len(batch):
                 continue
-            keys = list(zip(pdf["sheet_id"], pdf["sample_name"], pdf["mate"], pdf["file_name"], pdf["_chunk"]))
-            start = 0
-            for i in range(1, len(keys) + 1):
-                if i == len(keys) or keys[i] != keys[start]:
-                    key = keys[start]
-                    if current is None or current["key"] != key:
-                        if current is not None:
-                            close(current)
-                        current = open_part(key)
-                    current["gz"].write(_records(pdf.iloc[start:i]))
-                    current["count"] += i - start
-                    start = i
-        if current is not None:
-            close(current)
+            if stream is None:
+                fs.create_dir(root, recursive=True)
+                stream = fs.open_output_stream(part, compression=None)
+            (text, at), runs = _texts(batch), _runs(batch)
+            keys = batch.select(CHUNK).take(pa.array(runs[:-1])).to_pylist()
+            for key, first, last in zip(keys, runs, runs[1:]):
+                if not done or any(done[-1][c] != key[c] for c in CHUNK):
+                    if done:
+                        close()
+                    done.append({**key, "part": part, "start": stream.tell(), "n_records": 0})
+                    gz = gzip.GzipFile(filename="", mode="wb", fileobj=stream, mtime=0, compresslevel=GZIP_LEVEL)
+                gz.write(text[at[first]:at[last]])
+                done[-1]["n_records"] += last - first
         if done:
-            yield pd.DataFrame(done, columns=["sheet_id", "sample_name", "mate", "file_name", "chunk", "part",
-                                              "n_records"])
+            close()
+            stream.close()
+            yield pa.RecordBatch.from_pylist(done, schema=PART_TYPES)
     return write
 
 
 def _assembler(out_root: str):
-    fs, root = resolve(out_root)
-
     def assemble(batches):
-        rows = []
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                started = pd.Timestamp.now(tz="UTC")
-                final = f"{root}/{r.file_name}"
-                tmp = f"{final}.tmp-{uuid.uuid4().hex}"
-                fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                md5, sha, n = hashlib.md5(), hashlib.sha256(), 0
-                with fs.open_output_stream(tmp, compression=None) as out:
-                    if not len(r.parts):
-                        out.write(NO_RECORDS)
-                        md5.update(NO_RECORDS)
-                        sha.update(NO_RECORDS)
-                        n = len(NO_RECORDS)
-                    for part in r.parts:
-                        with fs.open_input_stream(part["part"], compression=None) as src:
-                            while True:
-                                block = src.read(COPY_BLOCK)
-                                if not block:
-                                    break
-                                out.write(block)
-                                md5.update(block)
-                                sha.update(block)
-                                n += len(block)
-                fs.move(tmp, final)
-                rows.append((r.sheet_id, r.sample_name, r.mate, join(out_root, r.file_name),
-                             int(sum(p["n_records"] for p in r.parts)), n, md5.hexdigest(), sha.hexdigest(),
-                             started, pd.Timestamp.now(tz="UTC")))
+        fs, root = resolve(out_root)
+        parts, folders, rows = {}, set(), []
+        with ExitStack() as opened:
+            for pdf in batches:
+                for r in pdf.itertuples(index=False):
+                    started = pd.Timestamp.now(tz="UTC")
+                    final = f"{root}/{r.file_name}"
+                    tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+                    if (folder := final.rsplit("/", 1)[0]) not in folders:
+                        fs.create_dir(folder, recursive=True)
+                        folders.add(folder)
+                    md5, sha, n = hashlib.md5(), hashlib.sha256(), 0
+                    with fs.open_output_stream(tmp, compression=None) as out:
+                        for block in _blocks(r.parts, parts, lambda path: opened.enter_context(fs.open_input_file(path))):
+                            out.write(block)
+                            md5.update(block)
+                            sha.update(block)
+                            n += len(block)
+                    fs.move(tmp, final)
+                    rows.append((r.sheet_id, r.sample_name, r.mate, join(out_root, r.file_name),
+                                 int(sum(p["n_records"] for p in r.parts)), n, md5.hexdigest(), sha.hexdigest(),
+                                 started, pd.Timestamp.now(tz="UTC")))
         if rows:
             yield pd.DataFrame(rows, columns=["sheet_id", "sample_name", "mate", "path", "n_records", "n_bytes",
                                               "md5", "sha256", "started_at", "completed_at"])
     return assemble
 
 
+def _blocks(members, parts: dict, opened) -> Iterator[bytes]:
+    """The bytes of a file's gzip members in turn; part files stay open in ``parts``."""
+    if not len(members):
+        yield NO_RECORDS
+    for m in members:
+        if m["part"] not in parts:
+            parts[m["part"]] = opened(m["part"])
+        for at in range(m["start"], m["start"] + m["length"], COPY_BLOCK):
+            yield parts[m["part"]].read_at(min(COPY_BLOCK, m["start"] + m["length"] - at), at)
+
+
+def compressed_parts(reads: DataFrame, parts_root: str, chunk_reads: int) -> DataFrame:
+    """Compress ``reads``, once, in chunks that become gzip members; says where below ``parts_root`` each chunk lies."""
+    r = reads.withColumn("chunk", F.floor(F.col("read_idx") / F.lit(chunk_reads)).cast("long"))
+    n = max(1, reads.sparkSession.sparkContext.defaultParallelism)
+    ordered = r.repartition(n, "file_name", "chunk").sortWithinPartitions("file_name", "chunk", "read_idx")
+    return materialize(ordered.mapInArrow(_part_writer(parts_root), PART_SCHEMA), "fastq-parts")
+
+
 def write_fastq(reads: DataFrame, out_root: str, file_name=None, chunk_reads: int = CHUNK_READS,
                 expected: DataFrame | None = None) -> DataFrame:
     """Write one gzip FASTQ per (sheet_id, sample_name, mate) below ``out_root``.
@@ -145,14 +169,11 @@ def write_fastq(reads: DataFrame, out_root: str, file_name=None, chunk_reads: in
     """
     spark = reads.sparkSession
     name = file_name if file_name is not None else default_file_name()
-    r = reads.select(*KEY, "read_idx", "name", "seq", "qual", name.alias("file_name")) \
-        .withColumn("_chunk", F.floor(F.col("read_idx") / F.lit(chunk_reads)).cast("long"))
     n = max(1, spark.sparkContext.defaultParallelism)
-    ordered = r.repartition(n, "file_name", "_chunk").sortWithinPartitions("file_name", "_chunk", "read_idx")
     parts_root = join(out_root, "_parts", uuid.uuid4().hex)
-    parts = ordered.mapInPandas(_part_writer(parts_root), PART_SCHEMA)
+    parts = compressed_parts(reads.select(*KEY, "read_idx", "name", "seq", "qual", name.alias("file_name")), parts_root, chunk_reads)
     per_file = parts.groupBy(*KEY, "file_name").agg(
-        F.array_sort(F.collect_list(F.struct("chunk", "part", "n_records"))).alias("parts"))
+        F.array_sort(F.collect_list(F.struct("chunk", "part", "start", "length", "n_records"))).alias("parts"))
     if expected is not None:
         missing = expected.join(per_file, KEY, "left_anti").select(*KEY, "file_name")
         none = F.array().cast(per_file.schema["parts"].dataType)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seqintake.functions import kmers as KM
 from seqintake.operators import reads as RD
 from seqintake.session import run_dir
-from seqintake.sinks.fastq import write_fastq
+from seqintake.sinks.fastq import compressed_parts, write_fastq
 from seqintake.sinks.files import digest_files, resolve
 from seqintake.sources.fastq import read_fastq
 
@@ -87,6 +87,16 @@ def test_fastq_round_trip_is_exact_and_repeatable(spark):
     assert dig == {r["path"]: r["md5"] for r in first.collect()}
 
 
+def test_small_samples_are_compressed_once_into_few_part_files(spark, tmp_path):
+    reads = spark.range(300).select(F.lit("sheet").alias("sheet_id"), F.concat(F.lit("s"), "id").alias("sample_name"), F.lit(0).alias("mate"),
+                                    F.col("id").alias("read_idx"), F.lit("r").alias("name"), F.lit("ACGT").alias("seq"), F.lit("IIII").alias("qual"),
+                                    F.concat(F.lit("s"), "id", F.lit(".gz")).alias("file_name"))
+    parts = compressed_parts(reads, str(tmp_path), 50).collect()
+    written = {str(p): p.stat().st_size for p in tmp_path.rglob("*.gz")}
+    assert len(parts) == 300 and len(written) <= spark.sparkContext.defaultParallelism
+    assert {p: sum(r["length"] for r in parts if r["part"] == p) for p in written} == written
+
+
 def test_the_target_table_is_merged_from_parts(spark, monkeypatch):
     rnd = random.Random(19)
     records = ["".join(rnd.choice("ACGTN") for _ in range(700)) for _ in range(6)]
