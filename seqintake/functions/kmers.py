@@ -45,7 +45,7 @@ def _window_codes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out.astype(np.int64), clean
 
 
-MAX_SLICE_BASES = 4_000_000
+MAX_SLICE_BASES = 500_000  # scoring takes about 100 bytes a base
 PAGE_BITS = 18  # k-mers of a page share their first bits
 
 

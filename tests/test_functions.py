@@ -1,7 +1,9 @@
 """Identifier expressions, k-mer scoring and skew-safe numbering."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -70,3 +72,14 @@ def test_numbering_in_buckets_equals_a_plain_window(spark):
     dense = number_within(df, ["g"], [], "v", "d", width=64, dense=True)
     want_dense = df.withColumn("d", F.dense_rank().over(Window.partitionBy("g").orderBy("v")) - 1)
     assert dense.select("g", "v", "d").exceptAll(want_dense.select("g", "v", "d")).count() == 0
+
+
+def test_scoring_many_reads_takes_little_memory():
+    table = KM.KmerTable({})
+    table.holds(np.zeros(1, np.int64))  # the table's own bits are there before
+    reads = pd.Series(["ACGT" * 250] * 4000)
+    tracemalloc.start()
+    assert KM.covered_bases(reads, table).sum() == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
