@@ -15,7 +15,7 @@ out, so there is no Python loop over reads or bases.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -71,18 +71,32 @@ class KmerTable:
 def target_pages(seqs: Iterable[str]) -> dict[int, np.ndarray]:
     """The pages of a :class:`KmerTable` for all clean windows of ``seqs`` and their reverse complements."""
     pages: dict[int, np.ndarray] = {}
+    for piece in _pieces(seqs):
+        for strand in (piece, piece[::-1].translate(bytes.maketrans(b"ACGT", b"TGCA"))):
+            codes, clean = _window_codes(np.frombuffer(strand, dtype=np.uint8))
+            found = np.unique(codes[clean])
+            numbers = found >> PAGE_BITS
+            for page, own in zip(np.unique(numbers), np.split(found, np.flatnonzero(np.diff(numbers)) + 1)):
+                if int(page) not in pages:
+                    pages[int(page)] = np.zeros(1 << (PAGE_BITS - 3), np.uint8)
+                at = own & ((1 << PAGE_BITS) - 1)
+                np.bitwise_or.at(pages[int(page)], at >> 3, (1 << (at & 7)).astype(np.uint8))
+    return pages
+
+
+def _pieces(seqs: Iterable[str]) -> Iterator[bytes]:
+    """Long sequences cut, and short ones joined by an ``N``, to about ``MAX_SLICE_BASES``; no window is lost or new."""
+    waiting, size = [], 0
     for seq in seqs:
         for start in range(0, len(seq), MAX_SLICE_BASES):
             piece = seq[start:start + MAX_SLICE_BASES + K - 1].encode("ascii", "replace")
-            for strand in (piece, piece[::-1].translate(bytes.maketrans(b"ACGT", b"TGCA"))):
-                codes, clean = _window_codes(np.frombuffer(strand, dtype=np.uint8))
-                found = np.unique(codes[clean])
-                numbers = found >> PAGE_BITS
-                for page, own in zip(np.unique(numbers), np.split(found, np.flatnonzero(np.diff(numbers)) + 1)):
-                    bits = pages.setdefault(int(page), np.zeros(1 << (PAGE_BITS - 3), np.uint8))
-                    at = own & ((1 << PAGE_BITS) - 1)
-                    np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
-    return pages
+            if waiting and size + len(piece) > MAX_SLICE_BASES:
+                yield b"N".join(waiting)
+                waiting, size = [], 0
+            waiting.append(piece)
+            size += len(piece) + 1
+    if waiting:
+        yield b"N".join(waiting)
 
 
 def packed_pages(pages: dict[int, np.ndarray]) -> dict[int, bytes]:
