@@ -155,5 +155,6 @@ def write_markers(commits: DataFrame, publish_root: str) -> DataFrame:
     """
     named = commits.withColumn("file", F.concat(F.lit("metadata-"), "part") if "part" in commits.columns else F.lit("metadata"))
     schema = "anon_batch string, written boolean"
-    metadata = materialize(named.select("anon_batch", "file", "document").mapInPandas(_writer(publish_root, "{file}.json", "document"), schema), "metadata")
-    return materialize(metadata.select("anon_batch").distinct().mapInPandas(_writer(publish_root, "upload_done.txt", None), schema), "markers")
+    n = max(1, commits.sparkSession.sparkContext.defaultParallelism)  # small files cost time, not bytes
+    metadata = materialize(named.select("anon_batch", "file", "document").repartition(n, "anon_batch", "file").mapInPandas(_writer(publish_root, "{file}.json", "document"), schema), "metadata")
+    return materialize(metadata.select("anon_batch").distinct().repartition(n, "anon_batch").mapInPandas(_writer(publish_root, "upload_done.txt", None), schema), "markers")
