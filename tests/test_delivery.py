@@ -124,3 +124,14 @@ def test_outputs_of_every_type_are_copied(spark, sf001, tmp_path, monkeypatch):
             assert found == content
             copied.add(r.file_type)
     assert copied >= {"bam", "vcf", "json"} and not [*tmp_path.rglob("*.tmp-*")]
+
+
+def test_small_files_are_written_by_many_tasks(spark, tmp_path):
+    from seqintake.operators.delivery import write_markers
+    from seqintake.sinks import stores
+    docs = spark.range(60).selectExpr("concat('s', id) AS sheet_id", "'{}' AS document")
+    stores.write_documents(docs, f"{tmp_path}/documents")
+    written = [p.name.split("-")[1] for p in tmp_path.rglob("part-*")]
+    assert len(written) == 60 and len(set(written)) > 1
+    markers = write_markers(docs.withColumnRenamed("sheet_id", "anon_batch"), f"{tmp_path}/publish")
+    assert markers.count() == 60 and len(markers.inputFiles()) > 1
