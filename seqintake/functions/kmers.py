@@ -33,10 +33,12 @@ def _window_codes(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = codes.shape[0]
     if n < K:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
-    bad = (codes > 3).astype(np.int32)
-    bad_csum = np.concatenate(([0], np.cumsum(bad)))
-    clean = (bad_csum[K:] - bad_csum[:-K]) == 0
     m = n - K + 1
+    clean = np.ones(m, dtype=bool)
+    bad = np.flatnonzero(codes > 3)
+    for back in range(K):
+        spoiled = bad - back
+        clean[spoiled[(spoiled >= 0) & (spoiled < m)]] = False
     # 15 = 8 + 4 + 3 bases: build 4-mers, then 8-mers, then join the pieces
     v = (codes & 3).astype(np.uint32)
     c4 = (v[0:n - 3] << 6) | (v[1:n - 2] << 4) | (v[2:n - 1] << 2) | v[3:n]
@@ -123,32 +125,16 @@ def covered_bases(seqs: pd.Series, target: KmerTable) -> pd.Series:
 
 
 def _covered_slice(seqs: pd.Series, target: KmerTable) -> np.ndarray:
-    if len(seqs) == 0:
-        return np.zeros(0, dtype=np.int32)
     filled = seqs.fillna("")
     lengths = filled.str.len().to_numpy(dtype=np.int64)
-    buf = np.frombuffer("".join(filled.tolist()).encode("latin-1", "replace"), dtype=np.uint8)
-    total = buf.shape[0]
-    result = np.zeros(len(lengths), dtype=np.int32)
-    if total < K:
-        return result
-    starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    ends = starts + lengths
+    buf = np.frombuffer("N".join(filled.tolist()).encode("latin-1", "replace"), dtype=np.uint8)
     codes, clean = _window_codes(buf)
-    # window g belongs to the read containing g; it is valid only if it ends inside that read
-    read_of = np.repeat(np.arange(len(lengths)), lengths)[: codes.shape[0]]
-    inside = (np.arange(codes.shape[0]) + K) <= ends[read_of]
-    hit = clean & inside
-    hit[hit] = target.holds(codes[hit])
-    # positions covered by a hit window: +1 at its start, -1 k later (never past the read's end);
-    # hit starts are distinct, so plain indexed updates suffice
-    diff = np.zeros(total + 1, dtype=np.int32)
-    hs = np.nonzero(hit)[0]
-    diff[hs] += 1
-    diff[hs + K] -= 1
-    cov = np.cumsum(diff[:-1]) > 0
-    csum = np.concatenate(([0], np.cumsum(cov, dtype=np.int64)))
-    return (csum[ends] - csum[starts]).astype(np.int32)
+    hits = np.flatnonzero(target.holds(codes) & clean)  # no window with the N between two reads is clean
+    # a hit covers k positions, less those that the next one covers too
+    covered = np.minimum(np.diff(hits, append=hits[-1:] + K), K)
+    before = np.concatenate(([0], np.cumsum(covered)))
+    starts = np.concatenate(([0], np.cumsum(lengths + 1)))
+    return np.diff(before[np.searchsorted(hits, starts)]).astype(np.int32)
 
 
 def covered_bases_slow(seq: str, kmer_set: set[str], k: int = K) -> int:
