@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seqintake.functions import kmers as KM
 from seqintake.operators.layout import PAIRED_BAM, SINGLE_BAM
 from seqintake.operators.ranking import number_within
+from seqintake.session import materialize
 
 SECONDARY_OR_SUPPLEMENTARY = 0x900
 FIRST, SECOND, REVERSE = 0x40, 0x80, 0x10
@@ -165,8 +166,10 @@ def passes(covered: Column, length: Column) -> Column:
 def score_reads(reads: DataFrame, genomes: DataFrame, table: KM.KmerTable | None = None) -> DataFrame:
     """Add ``length``, ``covered`` and ``passed`` to every read, where it lies.
 
-    ``table`` is the target's, if it is known already.
+    ``table`` is the target's, if it is known already. Reads that have their scores keep them.
     """
+    if "passed" in reads.columns:
+        return reads
     bc = reads.sparkSession.sparkContext.broadcast({"pages": (table or target_table(genomes)).pages})
     scored = reads.withColumns({"length": F.length("seq").cast("int"), "covered": coverage_udf(bc)(F.col("seq"))})
     return scored.withColumn("passed", passes(F.col("covered"), F.col("length")))
@@ -193,24 +196,32 @@ def keep_target_pairs(reads: DataFrame, genomes: DataFrame, table=None) -> DataF
 
 
 def kept_templates(reads: DataFrame, genomes: DataFrame, table=None) -> DataFrame:
-    """``sheet_id, sample_name, read_idx, kept`` for every template, single or paired."""
-    table = table or target_table(genomes)
-    single = keep_target_reads(reads, genomes, table).select("sheet_id", "sample_name", "read_idx", "kept")
-    pairs = keep_target_pairs(reads, genomes, table).select("sheet_id", "sample_name", "read_idx", "kept")
+    """``sheet_id, sample_name, read_idx, kept`` for every template, single or paired.
+
+    All reads are scored in one pass, whose small score rows are stored.
+    """
+    scored = materialize(score_reads(reads, genomes, table).select(
+        "sheet_id", "sample_name", "read_idx", "mate", "length", "covered", "passed"), "read-scores")
+    single = keep_target_reads(scored, genomes).select("sheet_id", "sample_name", "read_idx", "kept")
+    pairs = keep_target_pairs(scored, genomes).select("sheet_id", "sample_name", "read_idx", "kept")
     return single.unionByName(pairs)
 
 
-def renumber_reads(reads: DataFrame, templates: DataFrame) -> DataFrame:
-    """Kept reads renamed 1..n per sample in read order; mates share a name.
+def template_names(templates: DataFrame) -> DataFrame:
+    """New names of the kept templates, 1..n per sample in read order: ``sheet_id, sample_name, read_idx, new_name``.
 
     Ranks come from :func:`seqintake.operators.ranking.number_within`, so a
     sample holding a large share of all reads is numbered in bounded buckets.
     """
     kept = templates.filter(F.col("kept")).select("sheet_id", "sample_name", "read_idx").distinct()
     ranked = number_within(kept, ["sheet_id", "sample_name"], [], "read_idx", "_rank", start=1, dense=True)
-    j = reads.select("sheet_id", "sample_name", "read_idx", "mate").join(
-        ranked, ["sheet_id", "sample_name", "read_idx"])
-    return j.select("sheet_id", "sample_name", "read_idx", "mate", F.col("_rank").cast("string").alias("new_name"))
+    return ranked.select("sheet_id", "sample_name", "read_idx", F.col("_rank").cast("string").alias("new_name"))
+
+
+def renumber_reads(reads: DataFrame, templates: DataFrame) -> DataFrame:
+    """The keys of all reads of kept templates with their ``new_name``; mates share a name."""
+    return reads.select("sheet_id", "sample_name", "read_idx", "mate").join(
+        template_names(templates), ["sheet_id", "sample_name", "read_idx"])
 
 
 # ---------------------------------------------------------------- per-sample cleaning

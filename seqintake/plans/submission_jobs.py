@@ -56,9 +56,8 @@ class Cleaning:
     def write(self, names: DataFrame, folder: str, rows: DataFrame | None = None) -> DataFrame:
         """Write the kept reads of ``rows``, by default all, as files named by pseudonym; returns the files."""
         rows = self.rows if rows is None else rows
-        kept = RD.renumber_reads(self.offered, self.templates)
-        cleaned = self.offered.join(kept, ["sheet_id", "sample_name", "read_idx", "mate"]) \
-            .withColumn("name", F.col("new_name")).join(names, ["sheet_id", "sample_name"])
+        named = RD.template_names(self.templates).join(names, ["sheet_id", "sample_name"])  # small rows, unlike the reads
+        cleaned = self.offered.join(named, ["sheet_id", "sample_name", "read_idx"]).withColumn("name", F.col("new_name"))
         mate = F.when(F.col("file_type") == "reads_1", 1).when(F.col("file_type") == "reads_2", 2).otherwise(0)
         expected = D.expected_files(rows).withColumn("mate", mate).join(names, ["sheet_id", "sample_name"]) \
             .withColumn("file_name", S.cleaned_file_name())

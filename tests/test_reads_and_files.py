@@ -126,3 +126,23 @@ def test_a_missing_target_is_an_error_and_all_its_records_count(spark):
     target = spark.createDataFrame([(RD.TARGET_PATH, i, "t", s) for i, s in enumerate(parts)], kind)
     scored = RD.score_reads(spark.createDataFrame([(s,) for s in parts], "seq string"), target)
     assert all(r.passed for r in scored.collect())
+
+
+def test_reads_are_scored_once_for_all_that_follows(spark):
+    target = "ACGTTGCAACGGATCCTTAGACCA" * 3
+    genomes = spark.createDataFrame([(RD.TARGET_PATH, 0, "t", target)], "path string, record_idx long, header string, seq string")
+    rows = [("u", "a", 0, 0, target), ("u", "b", 0, 1, "A" * 72), ("u", "b", 0, 2, target), ("u", "b", 1, 1, "A" * 72), ("u", "b", 1, 2, "A" * 72)]
+    kept = RD.kept_templates(spark.createDataFrame(rows, "sheet_id string, sample_name string, read_idx long, mate int, seq string"), genomes)
+    assert sorted(map(tuple, kept.collect())) == [("u", "a", 0, True), ("u", "b", 0, True), ("u", "b", 1, False)]
+    assert "ArrowEvalPython" not in kept._jdf.queryExecution().toString()
+
+
+def test_a_read_offered_twice_is_written_twice(spark, tmp_path):
+    from seqintake.plans.submission_jobs import Cleaning
+    offered = spark.createDataFrame([("u", "a", i, 0, "r", "ACGT", "IIII") for i in (0, 0, 1)],
+                                    "sheet_id string, sample_name string, read_idx long, mate int, name string, seq string, qual string")
+    templates = offered.select("sheet_id", "sample_name", "read_idx", F.lit(True).alias("kept"))
+    rows = spark.createDataFrame([("u", "a", "single_fastq")], "sheet_id string, sample_name string, layout string")
+    names = spark.createDataFrame([("u", "a", "x")], "sheet_id string, sample_name string, anon_sample_name string")
+    [file] = Cleaning(rows, offered, templates, templates).write(names, str(tmp_path)).collect()
+    assert file.n_records == 3
