@@ -36,8 +36,9 @@ def open_at(uri: str, start: int) -> BinaryIO:
     """The file's text from the block that begins at ``start`` to the file's end."""
     files, path = resolve(uri)
     stream = files.open_input_file(path)
+    zipped = stream.read(len(MAGIC)) == MAGIC
     stream.seek(start)
-    return gzip.GzipFile(fileobj=stream) if _is_gzip(uri) else io.BufferedReader(stream)
+    return gzip.GzipFile(fileobj=stream) if zipped else io.BufferedReader(stream)
 
 
 def members(stream: BinaryIO, at: int, end: int) -> Iterator[tuple[int, int, int]]:

@@ -146,3 +146,18 @@ def test_a_read_offered_twice_is_written_twice(spark, tmp_path):
     names = spark.createDataFrame([("u", "a", "x")], "sheet_id string, sample_name string, anon_sample_name string")
     [file] = Cleaning(rows, offered, templates, templates).write(names, str(tmp_path)).collect()
     assert file.n_records == 3
+
+
+def test_small_files_are_decoded_together(tmp_path):
+    import pyarrow as pa
+    import pytest
+    from seqintake.sources import fastq
+    blocks = []
+    for i in range(5):
+        (tmp_path / f"{i}.gz").write_bytes(gzip.compress(b"".join(b"@%d\nACGT\n+\nIIII\n" % n for n in range(i + 1))))
+        blocks.append({"path": f"{tmp_path}/{i}.gz", "sheet_id": "u", "sample_name": f"s{i}", "mate": 0, "start": 0, "size": None, "lines_before": 0})
+    [batch] = fastq._decode(iter([pa.RecordBatch.from_pylist(blocks)]))
+    assert [(r["sample_name"], r["read_idx"], r["name"]) for r in batch.to_pylist()] == [(f"s{i}", n, str(n)) for i in range(5) for n in range(i + 1)]
+    (tmp_path / "3.gz").write_bytes(gzip.compress(b"@0\nACGT\n+\nIIII\n@1\nACGT\n+\nIII\n"))
+    with pytest.raises(ValueError, match="3.gz: record 1 has not as many"):
+        list(fastq._decode(iter([pa.RecordBatch.from_pylist(blocks)])))
