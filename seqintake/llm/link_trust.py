@@ -73,21 +73,25 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = links.select(F.lit("trust").alias("kind"), F.col("host").alias("giver"), F.col("linked").alias("taker"), "links") \
         .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("linked").alias("giver"), F.col("host").alias("taker"), "links"))
     totals = edges.groupBy("kind", "giver").agg(F.sum("links").alias("all_links"))
-    edges = checkpointed(edges.join(totals, ["kind", "giver"])
-                         .select("kind", "giver", "taker", (F.col("links") / F.col("all_links") * DAMPING).alias("part")))
     given = F.create_map(F.lit("trust"), F.col("trust").cast("double"), F.lit("distrust"), F.col("distrust").cast("double"))
     scores = checkpointed(seeds.select("host", F.explode(given).alias("kind", "moving")).filter("moving > 0")
                           .withColumn("score", F.col("moving") * (1 - DAMPING)))
-    moving = lambda: scores.agg(F.sum("moving")).first()[0] or 0.0
-    enough = SETTLED * moving()
-    while moving() > enough:
+    # A host also hands its score on to itself, so a round reads the last one's scores only once.
+    own = edges.select("kind", F.col("taker").alias("giver")).unionByName(scores.select("kind", F.col("host").alias("giver"))).distinct()
+    edges = checkpointed(edges.join(totals, ["kind", "giver"])
+                         .select("kind", "giver", "taker", (F.col("links") / F.col("all_links") * DAMPING).alias("part"), F.lit(0.0).alias("kept"))
+                         .unionByName(own.select("kind", "giver", F.col("giver").alias("taker"), F.lit(0.0).alias("part"), F.lit(1.0).alias("kept"))))
+    left = scores.agg(F.sum("moving")).first()[0] or 0.0
+    enough = SETTLED * left
+    while left > enough:
         for _ in range(ROUNDS_AT_ONCE):
-            passed = (edges.join(scores.filter("moving > 0").select(F.col("host").alias("giver"), "kind", "moving"), ["kind", "giver"])
-                      .select(F.col("taker").alias("host"), "kind", (F.col("moving") * F.col("part")).alias("moving")))
-            scores = (passed.withColumn("score", F.col("moving") * (1 - DAMPING))
-                      .unionByName(scores.withColumn("moving", F.lit(0.0)))
+            arrived = F.col("moving") * F.col("part")
+            scores = (scores.withColumnRenamed("host", "giver").join(edges, ["kind", "giver"]).filter("moving > 0 OR kept > 0")
+                      .select(F.col("taker").alias("host"), "kind", arrived.alias("moving"),
+                              (F.col("score") * F.col("kept") + arrived * (1 - DAMPING)).alias("score"))
                       .groupBy("host", "kind").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score")))
         scores = checkpointed(scores)
+        left = scores.agg(F.sum("moving")).first()[0] or 0.0
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -179,6 +179,18 @@ def test_longest_rule_wins_and_distrust_flows_against_links(spark):
     assert {i: r.verdict for i, r in found.items()} == {1: "allow", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
 
 
+def test_plans_of_scores_grow_with_the_rounds_only(spark, monkeypatch):
+    joins, checkpointed = [], link_trust.checkpointed
+
+    def counted(frame):
+        joins.append(frame._jdf.queryExecution().analyzed().toString().count("Join "))
+        return checkpointed(frame)
+    monkeypatch.setattr(link_trust, "checkpointed", counted)
+    link_trust.spread(spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "host string, linked string, links long"),
+                      spark.createDataFrame([("a", 1.0, 0.0)], "host string, trust double, distrust double"))
+    assert max(joins) <= link_trust.ROUNDS_AT_ONCE
+
+
 def test_scores_of_hosts_converge(spark):
     draw = random.Random(7)
     links = {(f"h{i}", f"h{i + 1}"): 1 for i in range(20)}
