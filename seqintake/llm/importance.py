@@ -24,6 +24,7 @@ from seqintake.llm.frames import checkpointed, table
 from seqintake.llm.words import ngrams, portions, summed, word_hashes
 
 CELLS = 1 << 16  # for each of the four kinds of n-gram
+TEXT_BYTES = 1 << 20  # texts hashed at once; their n-grams take many times as much memory
 LABELLED_ROWS = 20_000
 SHARPNESS = 100.0  # n-grams that an average document counts for against the noise
 CAUTION = 20.0  # n-grams of neutral weight added to every document
@@ -58,7 +59,7 @@ def weighed(documents: DataFrame, ratios: np.ndarray, column: str = "log_ratio")
     schema = StructType([f for f in documents.schema if f.name != column] + [StructField(column, DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, TEXT_BYTES):
             total, n = np.zeros(len(batch)), np.zeros(len(batch))
             for cells, bounds in _grams(batch["text"]):
                 sums = np.concatenate([[0.0], np.cumsum(ratios[cells])])
@@ -123,9 +124,9 @@ def resampler(documents: DataFrame, labels: DataFrame, share: float | None = Non
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS).select("doc_id", "quality")
     texts = documents.select("doc_id", "text")
     labelled = checkpointed(texts.join(F.broadcast(sample), "doc_id"))  # the sample has a fixed bound
-    raw = summed(texts.select("text"), _count, 4 * CELLS)
+    raw = summed(texts.select("text"), _count, 4 * CELLS, size=TEXT_BYTES)
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    ratios = log_ratios(summed(labelled.filter((half == 0) & (F.col("quality") == 1)).select("text"), _count, 4 * CELLS), raw)
+    ratios = log_ratios(summed(labelled.filter((half == 0) & (F.col("quality") == 1)).select("text"), _count, 4 * CELLS, size=TEXT_BYTES), raw)
     known = weighed(labelled.filter(half == 1), ratios).filter("log_ratio IS NOT NULL").select("log_ratio", "quality").toPandas()
     level = threshold(known["log_ratio"].to_numpy(), known["quality"].to_numpy() == 1)
 

@@ -191,6 +191,12 @@ def test_plans_of_scores_grow_with_the_rounds_only(spark, monkeypatch):
     assert max(joins) <= link_trust.ROUNDS_AT_ONCE
 
 
+def test_texts_are_counted_in_small_portions(spark):
+    from seqintake.llm.words import summed
+    texts = spark.range(64).selectExpr("repeat('abc ', 50000) AS text").coalesce(1)
+    assert summed(texts, lambda batch: np.array([len(batch), batch.nbytes > 2_000_000]), 2, size=1 << 20).tolist() == [64, 0]
+
+
 def test_scores_of_hosts_converge(spark):
     draw = random.Random(7)
     links = {(f"h{i}", f"h{i + 1}"): 1 for i in range(20)}
