@@ -157,4 +157,5 @@ def write_markers(commits: DataFrame, publish_root: str) -> DataFrame:
     schema = "anon_batch string, written boolean"
     n = max(1, commits.sparkSession.sparkContext.defaultParallelism)  # small files cost time, not bytes
     metadata = materialize(named.select("anon_batch", "file", "document").repartition(n, "anon_batch", "file").mapInPandas(_writer(publish_root, "{file}.json", "document"), schema), "metadata")
-    return materialize(metadata.select("anon_batch").distinct().repartition(n, "anon_batch").mapInPandas(_writer(publish_root, "upload_done.txt", None), schema), "markers")
+    # Dealt by another key than distinct() uses: by the same one, Spark would leave all small rows to one task.
+    return materialize(metadata.select("anon_batch").distinct().repartition(n, F.xxhash64("anon_batch")).mapInPandas(_writer(publish_root, "upload_done.txt", None), schema), "markers")
