@@ -58,20 +58,27 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def _encoded_words(words: list[str], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words, and the words' offsets among them."""
-    encode = _encoder(ranks).encode_ordinary
-    ids = [encode(word) for word in words]
-    return (np.fromiter((i for word in ids for i in word), np.int32),
-            np.concatenate([[0], np.cumsum([len(word) for word in ids])]).astype(np.int64))
+def _encode_words(ranks: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(ranks).encode_ordinary
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({
+                "word": batch["word"], "ids": pa.array([encode(word) for word in batch["word"].to_pylist()], pa.list_(pa.int32()))})
+    return run
+
 
+def frequent_words(texts: DataFrame, ranks: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The most frequent pre-tokens among a hashed sample of about ``SAMPLED_ROWS`` rows of ``text``, all their ids, and the words' offsets among them.
 
-def frequent_words(texts: DataFrame) -> pa.Array:
-    """The most frequent pre-tokens among a hashed sample of about ``SAMPLED_ROWS`` rows of ``text``."""
+    Tasks encode them, so that the calling process holds no more than the table.
+    """
     every = -(-texts.count() // SAMPLED_ROWS) or 1
     sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
     counts = sample.select(F.explode(pre_tokens(F.col("text"))).alias("word")).groupBy("word").count()
-    return counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").toArrow()["word"].combine_chunks()
+    words = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word")
+    found = words.mapInArrow(_encode_words(ranks), "word string, ids array<int>").toArrow()
+    sizes = pc.list_value_length(found["ids"]).to_numpy()
+    return found["word"].combine_chunks(), pc.list_flatten(found["ids"]).to_numpy(), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
 def _numbered(tokens: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -163,8 +170,7 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     # Where ids repeat, rows are told apart by their texts too.
     unique = texts.groupBy("key").count().filter("count > 1").isEmpty()
     texts = texts.withColumn("text_key", F.lit(0).cast("long") if unique else F.xxhash64("text"))
-    frequent = frequent_words(texts.select("text"))
-    ids, offsets = _encoded_words(frequent.to_pylist(), ranks)
+    frequent, ids, offsets = frequent_words(texts.select("text"), ranks)
     tokens = pre_tokens(F.col("text")).alias("tokens")
     rare = (texts.select("key", "text_key", tokens)
             .mapInArrow(_rare(frequent), "key long, text_key long, place int, word string")

@@ -103,6 +103,35 @@ def test_components_follow_long_chains(spark):
     assert {(r.node, r.root) for r in jaccard_join.components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(100, 90)}
 
 
+def test_components_that_are_known_take_no_more_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jaccard_join, "checkpointed", lambda frame: stored.append(1) or checkpointed(frame))
+    links = spark.createDataFrame([(i, 0) for i in range(1, 9)] + [(20, 21)], "a long, b long")
+    assert {(r.node, r.root) for r in jaccard_join.components(links).collect()} == {(i, 0) for i in range(1, 9)} | {(21, 20)}
+    assert len(stored) == 1
+
+
+def test_frequencies_take_little_memory():
+    import tracemalloc
+    totals = np.random.default_rng(3).poisson(3, 1 << 20) ** 3
+    tracemalloc.start()
+    found = jaccard_join._frequency(totals)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    usual = totals.mean() + 4 * np.sqrt(totals.mean())
+    assert (found == np.ceil(np.log2(np.maximum(totals - usual, 0) + 1))).all() and peak < totals.nbytes
+
+
+def test_frequent_words_are_encoded_by_tasks(spark):
+    pytest.importorskip("tiktoken")
+    ranks = b"\n".join(byte_bpe.base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
+    byte_bpe._encoder.cache_clear()
+    for texts, words in (["a bc a", "a bc"], {"a": [97], " bc": [32, 98, 99], " a": [32, 97]}), ([], {}):
+        found, ids, offsets = byte_bpe.frequent_words(spark.createDataFrame([(t,) for t in texts], "text string"), ranks)
+        assert {w: ids[a:b].tolist() for w, a, b in zip(found.to_pylist(), offsets, offsets[1:])} == words
+    assert byte_bpe._encoder.cache_info().currsize == 0  # none is left in the calling process
+
+
 def test_encoding_agrees_with_one_encoder_over_whole_texts(spark, monkeypatch):
     tiktoken = pytest.importorskip("tiktoken")
     monkeypatch.setattr(byte_bpe, "FREQUENT_WORDS", 5)  # so that most words take the way of rare ones
